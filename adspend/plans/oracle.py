@@ -13,14 +13,22 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 PREFIX = "log_records"
+# Further shared definitions, appended to the prefix for the jobs that read them.
+SHARED = {"margin_snapshot": ["margin_table", "join_margin", "advertiser_payment_margins",
+                              "advertiser_payment_zero_fallback", "payment_null_audit",
+                              "margin_coverage", "hourly_report_margins"],
+          "registry_flags": ["new_audience", "new_click_audience", "new_audience_gated",
+                             "new_click_audience_gated", "audience_unseen"]}
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != PREFIX)
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != PREFIX and p.stem not in SHARED)
 
 
 def reference_sql(name: str) -> str:
     body = (SQL_DIR / f"{name}.sql").read_text()
     if body.lstrip().upper().startswith("-- STANDALONE"):
         return body
-    return (SQL_DIR / f"{PREFIX}.sql").read_text() + "\n" + body
+    parts = [(SQL_DIR / f"{PREFIX}.sql").read_text()]
+    parts += [(SQL_DIR / f"{s}.sql").read_text() for s, users in SHARED.items() if name in users]
+    return "\n".join([*parts, body])
