@@ -7,7 +7,7 @@ import pytest
 from adspend.plans.oracle import available
 from tests.compare import assert_matches_sql
 
-MODULES = ["adspend.plans.records", "adspend.plans.reports", "adspend.plans.quality",
+MODULES = ["adspend.plans.records", "adspend.plans.reports", "adspend.plans.quality", "adspend.plans.jobs",
            "adspend.plans.pricing", "adspend.plans.audiences"]
 
 
