@@ -18,7 +18,8 @@ SHARED = {"margin_snapshot": ["margin_table", "join_margin", "advertiser_payment
                               "advertiser_payment_zero_fallback", "payment_null_audit",
                               "margin_coverage", "hourly_report_margins"],
           "registry_flags": ["new_audience", "new_click_audience", "new_audience_gated",
-                             "new_click_audience_gated", "audience_unseen"]}
+                             "new_click_audience_gated", "audience_unseen",
+                             "hourly_report_with_registry"]}
 
 
 def available() -> list[str]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import report as rep
 from ..operators.audience import FIRST_SEEN_ORDER
 from ..schema import REPORT_KEY, REPORT_SUMS
-from ..sources.tables import read_table
+from ..sources.tables import read_table, registry
 from .records import derived_records
 
 
@@ -73,3 +73,12 @@ def report_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_report_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report keys stored twice for one batch: the trace of a batch written again."""
     return rep.duplicate_documents(read_table(spark, tables_dir, "report_docs"))
+
+
+def hourly_report_with_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly report with new audiences checked against the audience registry.
+
+    A key the registry holds in a namespace is not new there, as in a
+    production batch that continues earlier ones.
+    """
+    return rep.report_with_new_audiences(derived_records(spark, tables_dir), registry(spark, tables_dir))
