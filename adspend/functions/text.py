@@ -24,6 +24,10 @@ def sql_str(text: str) -> str:
     return "'" + "".join(f"\\u{ord(ch):04x}" if ord(ch) < 0x20 or ch in "'\\" else ch for ch in text) + "'"
 
 
+# A field separator with the trimmed characters around it.
+TRIMMED_SEPARATOR = "[\u0000- ]*,[\u0000- ]*"
+
+
 def split_record(value: str, sep: str = ",") -> str:
     """Split a line at every separator after dropping all trailing separators.
 
@@ -32,6 +36,16 @@ def split_record(value: str, sep: str = ",") -> str:
     return f"split(rtrim({sql_str(sep)}, {value}), {sql_str(sep)}, -1)"
 
 
+def split_trimmed_record(value: str) -> str:
+    """Split a line into fields already trimmed of U+0000..U+0020.
+
+    Equal to trimming each field of :func:`split_record`: trailing commas
+    go first, then the line's own ends are trimmed, and every separator
+    takes the trimmed characters around it.
+    """
+    return f"split({ctl_trim(f'rtrim({sql_str(chr(44))}, {value})')}, {sql_str(TRIMMED_SEPARATOR)}, -1)"
+
+
 def ctl_trim(x: str) -> str:
     """Trim characters U+0000..U+0020 from both ends."""
     return f"trim(BOTH {sql_str(TRIM_CHARS)} FROM {x})"

@@ -62,12 +62,6 @@ def first_struct_aggs(order: list[str], carry: list[str], gated: bool) -> list[C
     return [F.min(ordered).alias("w_show")]
 
 
-def remin(gated: bool) -> list[Column]:
-    """Re-aggregate partial first-record structs."""
-    cols = ["w_show", "w_click"] if gated else ["w_show"]
-    return [F.min(c).alias(c) for c in cols]
-
-
 def new_key_winners(firsts: DataFrame, registry: DataFrame | None, gated: bool) -> DataFrame:
     """Per key, the first record in each namespace where the key is new.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.rules import HELPER_NAMES, PRICE_HELPER, TYPED_HELPERS, reject_reason
-from ..functions.text import ctl_trim, split_record
+from ..functions.text import split_trimmed_record
 from ..schema import N_FIELDS, RAW_FIELDS
 
 
@@ -17,17 +17,20 @@ def parse_records(lines: DataFrame, keep: list[str], value_col: str = "value") -
     string fields (NULL past the end of a short line), the typed helper
     columns the rules read, and ``reason``, NULL for accepted records.
 
-    The split array comes out of a one-row generator.  Catalyst does not
-    push filters below a generator, so a filter on ``reason`` reads the
-    array once instead of re-splitting the line for every field it tests.
+    The parsed row passes through a one-row generator (``inline`` of a
+    one-element array).  Catalyst does not push filters below a generator,
+    so the filters that split accepted from rejected records read the
+    finished ``reason`` instead of re-deriving every field and number
+    inside the predicate.
     """
-    split = lines.selectExpr(*keep, f"{value_col} AS value",
-                             f"explode(array({split_record(value_col)})) AS _parts")
-    fields = [f"{ctl_trim(f'get(_parts, {i})')} AS {name}" for i, name in enumerate(RAW_FIELDS)]
+    split = lines.selectExpr(*keep, f"{value_col} AS value", f"{split_trimmed_record(value_col)} AS _parts")
+    fields = [f"get(_parts, {i}) AS {name}" for i, name in enumerate(RAW_FIELDS)]
     parsed = split.selectExpr(*keep, "value", "size(_parts) AS _n_fields", *fields)
     typed = parsed.selectExpr("*", *[f"{e} AS {n}" for n, e in TYPED_HELPERS.items()])
     typed = typed.selectExpr("*", *[f"{e} AS {n}" for n, e in PRICE_HELPER.items()])
-    return typed.selectExpr("*", f"{reject_reason('_n_fields', N_FIELDS)} AS reason").drop("_n_fields")
+    classified = typed.selectExpr("*", f"{reject_reason('_n_fields', N_FIELDS)} AS reason").drop("_n_fields")
+    cols = ", ".join(f"`{c}`" for c in classified.columns)
+    return classified.selectExpr(f"inline(array(struct({cols})))")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 from ..schema import (AUDIENCE_KEY, DOCUMENT_COLUMNS, DOCUMENT_SUMS, MONEY_SUMS, REPORT_KEY,
                       REPORT_MEASURES)
-from .audience import FIRST_SEEN_ORDER, first_struct_aggs, new_key_winners, remin
+from .audience import FIRST_SEEN_ORDER, first_struct_aggs, registry_membership
 
 # Money is summed as a decimal of this type and returned as a double: a
 # decimal sum does not depend on the order in which rows are added, so
@@ -35,14 +35,6 @@ def hourly_report(enriched: DataFrame, keys: list[str] = REPORT_KEY,
     return enriched.groupBy(*keys).agg(*[measure_sum(o, s) for o, s in measures])
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Join on ``keys`` where NULL matches NULL, keeping one copy of each key."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
 def report_with_new_audiences(derived: DataFrame, registry: DataFrame | None = None, *,
                               gated: bool = False, extra_keys: list[str] = (),
                               order: list[str] = FIRST_SEEN_ORDER) -> DataFrame:
@@ -50,44 +42,39 @@ def report_with_new_audiences(derived: DataFrame, registry: DataFrame | None = N
 
     ``derived`` are accepted records with the derived columns but no
     first-seen flags; ``extra_keys`` (such as ``file_path``) lead the
-    report key and, when listed first in ``order``, the first-seen order.
+    report key.
 
     Plan: records are combined map-side to one row per audience key and
-    hour (sums plus the first record's ordering struct).  That table feeds
-    both the eight event and money sums per report key and the first
-    record per audience key, whose report group rides in the struct, so
-    new-audience counts are summed per report key from the winners alone.
-    No full-width record is shuffled, and a hot key is pre-aggregated
-    before any exchange.
+    report group (sums plus the first record's ordering struct), so a hot
+    key is pre-aggregated before any exchange.  Registry flags join those
+    rows by audience key; a window over the same partitioning marks the
+    row holding each key's first record (a key has one row per hour and
+    report group, never one per record); the rows are then summed to the
+    report key.  One scan, and no full-width record is shuffled.
     """
     keys = [*extra_keys, *REPORT_KEY]
     fine_key = list(dict.fromkeys([*extra_keys, *AUDIENCE_KEY, "ReqDate", "ReqHour"]))
     sums8 = [(o, s) for o, s in REPORT_MEASURES if s not in ("NewAudience", "NewclickAudience")]
-    carry = [*extra_keys, "ReqDate", "ReqHour"]
     fine = derived.groupBy(*fine_key).agg(
         *[(F.sum(F.col(s).cast(MONEY_DECIMAL)) if o in MONEY_SUMS else F.sum(s)).alias(o)
           for o, s in sums8],
-        *first_struct_aggs(order, carry, gated))
-    sums = fine.groupBy(*keys).agg(
+        *first_struct_aggs(order, [], gated))
+    if not gated:
+        fine = fine.withColumn("w_click", F.col("w_show"))
+    seen_show = seen_click = F.lit(False)
+    if registry is not None:
+        fine = fine.join(registry_membership(registry), AUDIENCE_KEY, "left")
+        seen_show = F.coalesce(F.col("seen_show"), F.lit(False))
+        seen_click = F.coalesce(F.col("seen_click"), F.lit(False))
+    by_key = Window.partitionBy(*AUDIENCE_KEY)
+    first_show = F.col("w_show").isNotNull() & (F.col("w_show") == F.min("w_show").over(by_key)) & ~seen_show
+    first_click = F.col("w_click").isNotNull() & (F.col("w_click") == F.min("w_click").over(by_key)) & ~seen_click
+    flagged = fine.withColumns({"_new_show": first_show.cast("int"), "_new_click": first_click.cast("int")})
+    return flagged.groupBy(*keys).agg(
         *[(F.sum(o).cast("double") if o in MONEY_SUMS else F.sum(o).cast("bigint")).alias(o)
-          for o, _ in sums8])
-    firsts = fine.groupBy(*AUDIENCE_KEY).agg(*remin(gated))
-    winners = new_key_winners(firsts, registry, gated)
-
-    def pick(w: str, s: int, c: int) -> Column:
-        col = F.col(w)
-        return F.when(col.isNotNull(), F.struct(*[col.getField(f"_id_{k}").alias(k) for k in carry],
-                                                F.lit(s).alias("s"), F.lit(c).alias("c")))
-
-    id_keys = [k for k in AUDIENCE_KEY if k in keys]
-    picks = winners.select(*id_keys, F.explode(F.array(pick("show_w", 1, 0), pick("click_w", 0, 1))).alias("p"))
-    new = (picks.where(F.col("p").isNotNull()).select(*id_keys, "p.*")
-           .groupBy(*keys).agg(F.sum("s").cast("bigint").alias("NewAudienceSum"),
-                               F.sum("c").cast("bigint").alias("NewclickAudienceSum")))
-    out = null_safe_join(sums, new, keys, "left")
-    return out.select(*keys, *[o for o, _ in sums8],
-                      F.coalesce(F.col("NewAudienceSum"), F.lit(0).cast("bigint")).alias("NewAudienceSum"),
-                      F.coalesce(F.col("NewclickAudienceSum"), F.lit(0).cast("bigint")).alias("NewclickAudienceSum"))
+          for o, _ in sums8],
+        F.sum("_new_show").cast("bigint").alias("NewAudienceSum"),
+        F.sum("_new_click").cast("bigint").alias("NewclickAudienceSum"))
 
 
 def resum(report: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
