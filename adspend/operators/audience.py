@@ -138,17 +138,27 @@ def audience_lookup(records: DataFrame, registry: DataFrame, line_id: list[str]
                     F.coalesce(F.col("seen_click"), F.lit(False)).alias("seen_click")))
 
 
-def candidate_keys(records: DataFrame) -> DataFrame:
-    """Every distinct audience key of the records, in both namespaces."""
-    keys = records.select(*AUDIENCE_KEY).distinct()
-    return keys.select(F.explode(F.array(F.lit(SHOW), F.lit(CLICK))).alias("kind"), *AUDIENCE_KEY)
+def candidate_keys(records: DataFrame, gated: bool = False) -> DataFrame:
+    """Every distinct audience key of the records, per namespace.
+
+    By default each key is a candidate in both namespaces; with ``gated``
+    only keys of impressions (``IsShow``) in 'show' and of clicks
+    (``IsClick``) in 'click'.
+    """
+    if not gated:
+        keys = records.select(*AUDIENCE_KEY).distinct()
+        return keys.select(F.explode(F.array(F.lit(SHOW), F.lit(CLICK))).alias("kind"), *AUDIENCE_KEY)
+    kinds = F.filter(F.array(F.when(F.col("IsShow") == 1, F.lit(SHOW)), F.when(F.col("IsClick") == 1, F.lit(CLICK))),
+                     lambda k: k.isNotNull())
+    return records.select(F.explode(kinds).alias("kind"), *AUDIENCE_KEY).distinct()
 
 
-def new_registry_rows(records: DataFrame, registry: DataFrame, batch_id: Column | int) -> DataFrame:
+def new_registry_rows(records: DataFrame, registry: DataFrame, batch_id: Column | int,
+                      gated: bool = False) -> DataFrame:
     """Keys of the records absent from the registry, per namespace, tagged with the batch."""
     bid = F.lit(batch_id) if isinstance(batch_id, int) else batch_id
     held = registry.select("kind", *AUDIENCE_KEY)
-    return (candidate_keys(records)
+    return (candidate_keys(records, gated)
             .join(held, ["kind", *AUDIENCE_KEY], "left_anti")
             .withColumn("batch_id", bid.cast("bigint"))
             .select(*REGISTRY_COLUMNS))

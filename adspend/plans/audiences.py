@@ -11,7 +11,6 @@ from ..operators import audience as aud
 from ..operators.registry import AudienceRegistry
 from ..schema import AUDIENCE_KEY, CLICK, LINE_ID, REGISTRY_COLUMNS, SHOW
 from ..session import fresh_run_dir
-from ..sinks.tables import write_batch_partitions
 from ..sources.tables import registry
 from .records import accepted_records, derived_records
 
@@ -48,14 +47,14 @@ def audience_unseen(spark: SparkSession, tables_dir: str) -> DataFrame:
 def registry_compact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The registry compacted to one row per namespace and key, written and read back.
 
-    The compacted table is written partitioned by batch, so later batches
-    read it in place of the raw registry.
+    The compacted table is written as one new table, clustered by key,
+    which later batches read as their base registry in place of the raw
+    one; the raw registry is left as it is.
     """
     out = out_dir or fresh_run_dir(spark, "registry_compact")
     compacted = aud.compact_registry(registry(spark, tables_dir))
-    write_batch_partitions(compacted, out)
-    back = spark.read.parquet(out)
-    return back.select("kind", *AUDIENCE_KEY, F.col("batch_id").cast("bigint"), "seen_at", "row_key")
+    compacted.sortWithinPartitions("kind", *AUDIENCE_KEY).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
 
 
 def audience_registry_append(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:

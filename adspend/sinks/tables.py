@@ -21,11 +21,21 @@ def write_batch_partitions(df: DataFrame, path: str, fmt: str = "parquet",
        .save(path))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system its URI names."""
+    try:
+        hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+        return bool(hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath))
+    except Exception:
+        try:
+            spark.read.format("binaryFile").load(path).limit(0).collect()
+            return True
+        except AnalysisException:
+            return False
+
+
 def read_batches(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
     """Read a batch-partitioned output; an output never written reads as empty."""
-    try:
-        return spark.read.format(fmt).schema(schema).load(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.format(fmt).schema(schema).load(path)
