@@ -22,11 +22,17 @@ SHARED = {"margin_snapshot": ["margin_table", "join_margin", "advertiser_payment
                              "hourly_report_with_registry"]}
 
 
+# Jobs whose result is stated by another job's file.
+SAME_AS = {"sql_reports": "hourly_report_with_registry"}
+
+
 def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != PREFIX and p.stem not in SHARED)
+    files = [p.stem for p in SQL_DIR.glob("*.sql") if p.stem != PREFIX and p.stem not in SHARED]
+    return sorted([*files, *SAME_AS])
 
 
 def reference_sql(name: str) -> str:
+    name = SAME_AS.get(name, name)
     body = (SQL_DIR / f"{name}.sql").read_text()
     if body.lstrip().upper().startswith("-- STANDALONE"):
         return body
