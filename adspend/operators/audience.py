@@ -40,8 +40,16 @@ def order_struct(order: list[str], carry: list[str]) -> Column:
     return F.struct(*fields)
 
 
-def registry_membership(registry: DataFrame) -> DataFrame:
-    """One row per key held by the registry, with whether each namespace has it."""
+def registry_membership(registry: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """One row per key held by the registry, with whether each namespace has it.
+
+    With ``keys`` (the distinct keys of a batch) the registry is first
+    semi-joined to them, so only the batch's keys are aggregated; when the
+    batch's keys are few, adaptive execution broadcasts them and the
+    registry is filtered as it is scanned instead of being shuffled whole.
+    """
+    if keys is not None:
+        registry = registry.join(keys.select(*AUDIENCE_KEY), AUDIENCE_KEY, "left_semi")
     return registry.groupBy(*AUDIENCE_KEY).agg(
         F.bool_or(F.col("kind") == SHOW).alias("seen_show"),
         F.bool_or(F.col("kind") == CLICK).alias("seen_click"),
@@ -129,7 +137,11 @@ def with_first_seen(records: DataFrame, registry: DataFrame | None = None, *,
 
 
 def audience_lookup(records: DataFrame, registry: DataFrame, line_id: list[str] = LINE_ID) -> DataFrame:
-    """Whether each record's key is already in the registry, per namespace."""
+    """Whether each record's key is already in the registry, per namespace.
+
+    The join of records to per-key flags is the one place a hot key meets
+    many rows; adaptive execution's skew handling splits such a partition.
+    """
     member = registry_membership(registry)
     return (records.select(*line_id, *AUDIENCE_KEY)
             .join(member, AUDIENCE_KEY, "left")
@@ -154,10 +166,16 @@ def candidate_keys(records: DataFrame, gated: bool = False) -> DataFrame:
 
 
 def new_registry_rows(records: DataFrame, registry: DataFrame, batch_id: Column | int,
-                      gated: bool = False) -> DataFrame:
-    """Keys of the records absent from the registry, per namespace, tagged with the batch."""
+                      gated: bool = False, prefilter_registry: bool = False) -> DataFrame:
+    """Keys of the records absent from the registry, per namespace, tagged with the batch.
+
+    ``prefilter_registry`` first narrows the registry to the batch's
+    candidates (see :func:`registry_membership`).
+    """
     bid = F.lit(batch_id) if isinstance(batch_id, int) else batch_id
     held = registry.select("kind", *AUDIENCE_KEY)
+    if prefilter_registry:
+        held = held.join(candidate_keys(records, gated), ["kind", *AUDIENCE_KEY], "left_semi")
     return (candidate_keys(records, gated)
             .join(held, ["kind", *AUDIENCE_KEY], "left_anti")
             .withColumn("batch_id", bid.cast("bigint"))

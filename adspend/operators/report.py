@@ -37,12 +37,16 @@ def hourly_report(enriched: DataFrame, keys: list[str] = REPORT_KEY,
 
 def report_with_new_audiences(derived: DataFrame, registry: DataFrame | None = None, *,
                               gated: bool = False, extra_keys: list[str] = (),
-                              order: list[str] = FIRST_SEEN_ORDER) -> DataFrame:
+                              order: list[str] = FIRST_SEEN_ORDER,
+                              prefilter_registry: bool = False) -> DataFrame:
     """The hourly report with first-seen audience sums, without flagging rows.
 
     ``derived`` are accepted records with the derived columns but no
     first-seen flags; ``extra_keys`` (such as ``file_path``) lead the
-    report key.
+    report key.  ``prefilter_registry`` narrows the registry to the
+    batch's keys before aggregating it: worth it when ``derived`` is cached
+    (the key list then costs no second parse) or small next to the
+    registry, as a micro-batch is.
 
     Plan: records are combined map-side to one row per audience key and
     report group (sums plus the first record's ordering struct), so a hot
@@ -63,7 +67,8 @@ def report_with_new_audiences(derived: DataFrame, registry: DataFrame | None = N
         fine = fine.withColumn("w_click", F.col("w_show"))
     seen_show = seen_click = F.lit(False)
     if registry is not None:
-        fine = fine.join(registry_membership(registry), AUDIENCE_KEY, "left")
+        batch_keys = derived.select(*AUDIENCE_KEY).distinct() if prefilter_registry else None
+        fine = fine.join(registry_membership(registry, batch_keys), AUDIENCE_KEY, "left")
         seen_show = F.coalesce(F.col("seen_show"), F.lit(False))
         seen_click = F.coalesce(F.col("seen_click"), F.lit(False))
     by_key = Window.partitionBy(*AUDIENCE_KEY)
