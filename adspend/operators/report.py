@@ -161,3 +161,26 @@ def merge_totals(totals: DataFrame, delta: DataFrame) -> DataFrame:
     """Add a batch's deltas to keyed totals; keys match exactly, NULL matching NULL."""
     both = totals.select(*REPORT_KEY, *DOCUMENT_SUMS).unionByName(delta.select(*REPORT_KEY, *DOCUMENT_SUMS))
     return resum(both, REPORT_KEY, DOCUMENT_SUMS)
+
+
+def reconcile(stored: DataFrame, computed: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Per report key, computed minus stored for the eight sums, and a status.
+
+    Both sides are tagged and unioned, then summed per key, so no join is
+    needed and NULL keys match NULL.  Status: 'only_stored', 'only_log',
+    'match' (every difference within ``tolerance``) or 'differs'.
+    """
+    def side(df: DataFrame, sign: int, tag: str) -> DataFrame:
+        return df.select(*REPORT_KEY, *[(F.col(s).cast("double") * sign).alias(s) for s in DOCUMENT_SUMS],
+                         F.lit(tag == "stored").alias("_in_stored"), F.lit(tag == "log").alias("_in_log"))
+    both = side(stored, -1, "stored").unionByName(side(computed, 1, "log"))
+    summed = both.groupBy(*REPORT_KEY).agg(
+        *[(money_sum(F.col(s)) if s in MONEY_SUMS else F.sum(s).cast("bigint")).alias(f"{s}_diff")
+          for s in DOCUMENT_SUMS],
+        F.bool_or("_in_stored").alias("_in_stored"), F.bool_or("_in_log").alias("_in_log"))
+    same = F.lit(True)
+    for s in DOCUMENT_SUMS:
+        same = same & (F.abs(F.col(f"{s}_diff")) <= tolerance)
+    status = (F.when(~F.col("_in_log"), "only_stored").when(~F.col("_in_stored"), "only_log")
+              .when(same, "match").otherwise("differs"))
+    return summed.select(*REPORT_KEY, status.alias("status"), *[f"{s}_diff" for s in DOCUMENT_SUMS])

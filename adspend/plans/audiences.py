@@ -128,3 +128,15 @@ def win_price_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10
     q = F.percentile_approx(F.expr(rules.price()), [0.5, 0.9, 0.99], accuracy)
     return billed.groupBy("AdvertisersID").agg(F.count(F.lit(1)).alias("records"), q.alias("q")).select(
         "AdvertisersID", "records", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+
+
+def registry_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per registry batch: rows written and keys it recorded first, per namespace."""
+    reg = registry(spark, tables_dir)
+    rows = reg.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+    firsts = aud.compact_registry(reg).groupBy("batch_id").agg(
+        F.count(F.when(F.col("kind") == SHOW, 1)).alias("new_show"),
+        F.count(F.when(F.col("kind") == CLICK, 1)).alias("new_click"))
+    return (rows.join(firsts, "batch_id", "left")
+            .select("batch_id", "rows", F.coalesce("new_show", F.lit(0)).cast("bigint").alias("new_show"),
+                    F.coalesce("new_click", F.lit(0)).cast("bigint").alias("new_click")))

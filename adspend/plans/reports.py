@@ -82,3 +82,13 @@ def hourly_report_with_registry(spark: SparkSession, tables_dir: str) -> DataFra
     production batch that continues earlier ones.
     """
     return rep.report_with_new_audiences(derived_records(spark, tables_dir), registry(spark, tables_dir))
+
+
+def report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored report totals against totals recomputed from the whole log, per report key.
+
+    Shows which report keys the store lacks, which it holds without log
+    records, and by how much each sum differs where both have the key.
+    """
+    stored = rep.stored_totals(read_table(spark, tables_dir, "report_docs"))
+    return rep.reconcile(stored, hourly_report(spark, tables_dir))
