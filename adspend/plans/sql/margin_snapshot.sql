@@ -1,11 +1,11 @@
 , snap AS (
     SELECT snapshot_id, body,
-           coalesce(json_valid(body) AND json_type(body::JSON) = 'OBJECT', false) AS is_object
+           coalesce(json_valid(body) AND json_type(TRY_CAST(body AS JSON)) = 'OBJECT', false) AS is_object
     FROM margin_docs WHERE status = 200 AND body IS NOT NULL
     ORDER BY fetched_at DESC, snapshot_id DESC LIMIT 1
 ), margins AS (
-    SELECT snapshot_id, k AS AdvertisersID, json_extract(body::JSON, '$."' || k || '"')::DOUBLE AS margin
-    FROM (SELECT snapshot_id, body, unnest(json_keys(body::JSON)) AS k FROM snap WHERE is_object)
+    SELECT snapshot_id, k AS AdvertisersID, json_extract(TRY_CAST(body AS JSON), '$."' || k || '"')::DOUBLE AS margin
+    FROM (SELECT snapshot_id, body, unnest(json_keys(TRY_CAST(body AS JSON))) AS k FROM snap WHERE is_object)
 ), priced AS (
     SELECT d.*, m.margin,
            CASE WHEN NOT billable THEN 0.0 WHEN price <= 0 THEN 0.0

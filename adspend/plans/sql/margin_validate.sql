@@ -2,8 +2,8 @@
 WITH docs AS (
     SELECT snapshot_id, fetched_at,
            coalesce(status = 200 AND body IS NOT NULL, false) AS fetched,
-           CASE WHEN status = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
-                THEN body::JSON END AS obj
+           CASE WHEN status = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(TRY_CAST(body AS JSON)) = 'OBJECT'
+                THEN TRY_CAST(body AS JSON) END AS obj
     FROM margin_docs
 ), members AS (
     SELECT snapshot_id, unnest(json_keys(obj)) AS k, obj FROM docs WHERE obj IS NOT NULL
