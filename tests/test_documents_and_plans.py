@@ -40,3 +40,18 @@ def test_margins_are_broadcast(spark, sf0001):
 def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = reports.report_totals(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "_id" in plan and "ReadSchema" in plan
+
+
+def test_repartitioning_changes_nothing(spark, sf0001):
+    from adspend.operators import report as rep
+    from adspend.operators.enrich import derive
+    from adspend.operators.parse import accepted, parse_records
+    from adspend.schema import LINE_ID
+    from adspend.sources.tables import read_table, registry
+    lines = read_table(spark, sf0001, "adlog_lines")
+    results = []
+    for layout in (lines.coalesce(1), lines.repartition(7), lines.repartition(13, "value")):
+        derived = derive(accepted(parse_records(layout, LINE_ID)))
+        results.append(sorted(map(tuple, rep.report_with_new_audiences(derived, registry(spark, sf0001)).collect()),
+                              key=repr))
+    assert results[0] == results[1] == results[2]
