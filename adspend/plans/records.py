@@ -14,7 +14,7 @@ from ..operators.audience import with_first_seen
 from ..operators.enrich import derive, enriched_columns
 from ..operators.parse import accepted, parse_records, rejected
 from ..schema import LINE_ID, RAW_FIELDS
-from ..sources.tables import log_lines
+from ..sources.tables import log_lines, spread
 from ..sources.text_log import pending
 
 # Run time used for the batch label when none is given.
@@ -23,7 +23,7 @@ DEFAULT_RUN_TIME = dt.datetime(2024, 4, 1, 0, 0, 0)
 
 def parsed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of the log, split and trimmed, with its reject reason."""
-    return parse_records(log_lines(spark, tables_dir), LINE_ID)
+    return parse_records(spread(log_lines(spark, tables_dir)), LINE_ID)
 
 
 def accepted_records(spark: SparkSession, tables_dir: str) -> DataFrame:
