@@ -115,24 +115,27 @@ def first_seen_winners(records: DataFrame, registry: DataFrame | None = None, *,
 
 def with_first_seen(records: DataFrame, registry: DataFrame | None = None, *,
                     gated: bool = False, order: list[str] = FIRST_SEEN_ORDER,
-                    line_id: list[str] = LINE_ID) -> DataFrame:
+                    line_id: list[str] = LINE_ID, unique_lines: bool = True) -> DataFrame:
     """Add ``NewAudience`` and ``NewclickAudience`` (0/1) to every record.
 
-    Winners are matched on line identity and key.  Exact copies of one
-    line would both match; only one copy keeps the flag, so each new key
-    counts once.
+    Winners are matched on line identity and key.  A log holds each line
+    once, so by default nothing more is needed and the join can run as a
+    broadcast of the winners when they are few.  With ``unique_lines=False``
+    exact copies of one line, which would both match, are told apart by a
+    window over the line identity so that each new key counts once.
     """
     winners = first_seen_winners(records, registry, gated=gated, order=order, line_id=line_id)
     match = [*line_id, *AUDIENCE_KEY]
     joined = records.join(winners, match, "left")
-    copy_no = F.row_number().over(Window.partitionBy(*match).orderBy(*match))
-    first_copy = copy_no == 1
-    return (joined
-            .withColumn("_first_copy", first_copy)
-            .withColumn("NewAudience",
-                        F.when(F.col("_first_copy"), F.coalesce(F.col("new_show"), F.lit(0))).otherwise(0))
-            .withColumn("NewclickAudience",
-                        F.when(F.col("_first_copy"), F.coalesce(F.col("new_click"), F.lit(0))).otherwise(0))
+    show = F.coalesce(F.col("new_show"), F.lit(0))
+    click = F.coalesce(F.col("new_click"), F.lit(0))
+    if not unique_lines:
+        first_copy = F.row_number().over(Window.partitionBy(*match).orderBy(*match)) == 1
+        joined = joined.withColumn("_first_copy", first_copy)
+        show = F.when(F.col("_first_copy"), show).otherwise(0)
+        click = F.when(F.col("_first_copy"), click).otherwise(0)
+    return (joined.withColumn("NewAudience", show.cast("int"))
+            .withColumn("NewclickAudience", click.cast("int"))
             .drop("new_show", "new_click", "_first_copy"))
 
 

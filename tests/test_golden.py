@@ -218,3 +218,11 @@ def test_repeated_lines_count_each_time_but_are_new_once(spark):
     records = derive(accepted(parse_records(df, LINE_ID)))
     report = rep.report_with_new_audiences(records).collect()
     assert [(r.IsShowSum, r.NewAudienceSum, r.NewclickAudienceSum) for r in report] == [(3, 1, 1)]
+
+
+def test_exact_copies_of_a_line_are_new_once_when_lines_may_repeat(spark):
+    df = spark.createDataFrame([("f.log", 1, line()), ("f.log", 1, line())],
+                               "file_path string, line_no bigint, value string")
+    records = derive(accepted(parse_records(df, LINE_ID)))
+    flags = with_first_seen(records, unique_lines=False).collect()
+    assert sorted(r.NewAudience for r in flags) == [0, 1]
