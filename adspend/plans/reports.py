@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import report as rep
 from ..operators.audience import FIRST_SEEN_ORDER
-from ..schema import REPORT_KEY, REPORT_SUMS
+from ..schema import REPORT_SUMS
 from ..sources.tables import read_table, registry
 from .records import derived_records
 
