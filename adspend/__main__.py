@@ -1,6 +1,8 @@
 """Command line: run the reporting jobs with spark-submit or ``python -m adspend``.
 
     python -m adspend batch   --tables /data/tables --out /shared/adspend/batch
+    python -m adspend batch-folder --logs /data/adlog --registry /data/tables/seen_audiences.parquet \
+        --out /shared/adspend/batch
     python -m adspend ingest  --tables /data/tables --out /shared/adspend/batch --max-files 100
     python -m adspend report  --tables /data/tables --out /shared/adspend/hourly
     python -m adspend stream-topics --servers host:9092 --topics adlog-events,adlog-events-replay \
@@ -29,6 +31,11 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--out", required=True, help="output folder")
         if name == "ingest":
             p.add_argument("--max-files", type=int, default=1000, help="files per batch")
+    p = sub.add_parser("batch-folder")
+    p.add_argument("--logs", required=True, help="folder of text log files")
+    p.add_argument("--registry", help="Parquet path of the starting audience registry")
+    p.add_argument("--out", required=True, help="output folder")
+    p.add_argument("--max-files", type=int, default=None, help="files per batch")
     for name in ("stream-topics", "stream-files"):
         p = sub.add_parser(name)
         p.add_argument("--registry", help="Parquet path of the starting audience registry")
@@ -44,6 +51,10 @@ def main(argv: list[str] | None = None) -> None:
 
     if args.command == "batch":
         jobs.batch_job(spark, args.tables, args.out)
+    elif args.command == "batch-folder":
+        while jobs.batch_job_over_folder(spark, args.logs, args.out, args.registry, args.max_files) is not None:
+            if args.max_files is None:
+                break
     elif args.command == "ingest":
         jobs.ingest_incremental(spark, args.tables, args.out, args.max_files)
     elif args.command == "report":
