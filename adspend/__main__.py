@@ -22,6 +22,18 @@ from .sources.text_log import read_text_log_stream
 from .streaming import reports as stream_reports
 
 
+def read_registries(spark, paths: str | None):
+    """The union of registry tables (such as the old registry and other jobs' registry folders)."""
+    if not paths:
+        return None
+    cols = ["kind", "AdvertisersID", "ADOrderID", "ADCreativeID", "Uuid", "batch_id"]
+    tables = [spark.read.parquet(p).select(*cols) for p in paths.split(",")]
+    base = tables[0]
+    for t in tables[1:]:
+        base = base.unionByName(t)
+    return base
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="adspend", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -33,12 +45,12 @@ def main(argv: list[str] | None = None) -> None:
             p.add_argument("--max-files", type=int, default=1000, help="files per batch")
     p = sub.add_parser("batch-folder")
     p.add_argument("--logs", required=True, help="folder of text log files")
-    p.add_argument("--registry", help="Parquet path of the starting audience registry")
+    p.add_argument("--registry", help="comma-separated Parquet paths of registries to read as seen keys")
     p.add_argument("--out", required=True, help="output folder")
     p.add_argument("--max-files", type=int, default=None, help="files per batch")
     for name in ("stream-topics", "stream-files"):
         p = sub.add_parser(name)
-        p.add_argument("--registry", help="Parquet path of the starting audience registry")
+        p.add_argument("--registry", help="comma-separated Parquet paths of registries to read as seen keys")
         p.add_argument("--out", required=True, help="output and checkpoint folder")
         p.add_argument("--interval", default="60 seconds", help="micro-batch interval")
         if name == "stream-topics":
@@ -60,7 +72,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "report":
         reports.hourly_report(spark, args.tables).write.mode("overwrite").parquet(args.out)
     else:
-        base = spark.read.parquet(args.registry) if args.registry else None
+        base = read_registries(spark, args.registry)
         out = stream_reports.StreamOutputs(args.out)
         if args.command == "stream-topics":
             records = decode_messages(read_topics(spark, args.servers, args.topics))

@@ -1,8 +1,11 @@
 """The audience registry: keys seen by earlier batches, one partition per batch.
 
-The registry is the union of a base table (such as the registry written
-by an older system) and the partitions this library writes, one per
-``batch_id``.  Lookups ignore ``seen_at`` and the legacy ``row_key``.
+The registry is the union of a base (the registry written by an older
+system, and the registries of other jobs) and the partitions this job
+writes, one per ``batch_id``.  Each job writes only its own folder, so
+two jobs never write the same batch partition; they share first-seen
+state by reading each other's folders as part of their base.  Lookups
+ignore ``seen_at`` and the legacy ``row_key``.
 """
 
 from __future__ import annotations
@@ -29,19 +32,17 @@ class AudienceRegistry:
         return read_batches(self.spark, self.store, REGISTRY_SCHEMA).select(*REGISTRY_COLUMNS)
 
     def rows(self, before_batch: int | None = None) -> DataFrame:
-        """Every registry row, or only those of batches before ``before_batch``.
+        """Every registry row; with ``before_batch``, only this job's rows of earlier batches.
 
-        A batch reads only earlier batches, so replaying it sees the same
-        registry as its first attempt did.
+        A batch reads only its own job's earlier batches, so replaying it
+        sees the same registry as its first attempt did.  Base rows always
+        count.
         """
-        parts = [self.written()]
-        if self.base is not None:
-            parts.append(self.base.select(*REGISTRY_COLUMNS))
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
+        rows = self.written()
         if before_batch is not None:
             rows = rows.where(F.col("batch_id") < before_batch)
+        if self.base is not None:
+            rows = rows.unionByName(self.base.select(*REGISTRY_COLUMNS))
         return rows
 
     def append(self, new_rows: DataFrame) -> None:
