@@ -55,3 +55,16 @@ def test_repartitioning_changes_nothing(spark, sf0001):
         results.append(sorted(map(tuple, rep.report_with_new_audiences(derived, registry(spark, sf0001)).collect()),
                               key=repr))
     assert results[0] == results[1] == results[2]
+
+
+def test_row_level_flags_sum_to_the_report(spark, sf0001):
+    from adspend.operators import report as rep
+    from adspend.operators.audience import with_first_seen
+    from adspend.plans import records
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
+    assert rows(rep.hourly_report(records.enrich_log(spark, sf0001))) == rows(reports.hourly_report(spark, sf0001))
+    gated = with_first_seen(records.derived_records(spark, sf0001), gated=True)
+    assert rows(rep.hourly_report(gated)) == rows(reports.hourly_report_gated(spark, sf0001))
