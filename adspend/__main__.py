@@ -17,6 +17,7 @@ import argparse
 
 from .plans import jobs, reports
 from .session import build_session
+from .sources.margins import load_snapshot
 from .sources.messages import decode_messages, read_topics
 from .sources.text_log import read_text_log_stream
 from .streaming import reports as stream_reports
@@ -45,6 +46,8 @@ def main(argv: list[str] | None = None) -> None:
             p.add_argument("--max-files", type=int, default=1000, help="files per batch")
     p = sub.add_parser("batch-folder")
     p.add_argument("--logs", required=True, help="folder of text log files")
+    p.add_argument("--margin-docs", help="Parquet path of fetched margin snapshots; spend is grossed up by one")
+    p.add_argument("--snapshot-id", type=int, help="margin snapshot to use; default the latest fetched")
     p.add_argument("--registry", help="comma-separated Parquet paths of registries to read as seen keys")
     p.add_argument("--out", required=True, help="output folder")
     p.add_argument("--max-files", type=int, default=None, help="files per batch")
@@ -53,6 +56,8 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--registry", help="comma-separated Parquet paths of registries to read as seen keys")
         p.add_argument("--out", required=True, help="output and checkpoint folder")
         p.add_argument("--interval", default="60 seconds", help="micro-batch interval")
+        p.add_argument("--margin-docs", help="Parquet path of fetched margin snapshots; spend is grossed up by one")
+        p.add_argument("--snapshot-id", type=int, help="margin snapshot to use; default the latest fetched")
         if name == "stream-topics":
             p.add_argument("--servers", required=True)
             p.add_argument("--topics", required=True, help="comma-separated topic list")
@@ -61,10 +66,15 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session()
 
+    margins = None
+    if getattr(args, "margin_docs", None):
+        margins = load_snapshot(spark, spark.read.parquet(args.margin_docs), args.snapshot_id)
+
     if args.command == "batch":
         jobs.batch_job(spark, args.tables, args.out)
     elif args.command == "batch-folder":
-        while jobs.batch_job_over_folder(spark, args.logs, args.out, args.registry, args.max_files) is not None:
+        while jobs.batch_job_over_folder(spark, args.logs, args.out, args.registry, args.max_files,
+                                         margins) is not None:
             if args.max_files is None:
                 break
     elif args.command == "ingest":
@@ -80,7 +90,8 @@ def main(argv: list[str] | None = None) -> None:
         else:
             records = read_text_log_stream(spark, args.logs)
             kind = stream_reports.LOG_FILES
-        stream_reports.start_report_stream(spark, records, kind, out, base, interval=args.interval).awaitTermination()
+        stream_reports.start_report_stream(spark, records, kind, out, base, interval=args.interval,
+                                           margins=margins).awaitTermination()
 
 
 if __name__ == "__main__":
