@@ -226,3 +226,22 @@ def test_exact_copies_of_a_line_are_new_once_when_lines_may_repeat(spark):
     records = derive(accepted(parse_records(df, LINE_ID)))
     flags = with_first_seen(records, unique_lines=False).collect()
     assert sorted(r.NewAudience for r in flags) == [0, 1]
+
+
+def test_bad_or_missing_margin_snapshots_on_the_sample_tables(spark, sf0001):
+    from adspend.plans import pricing
+    states = {r.state: r.snapshot_id for r in pricing.margin_validate(spark, sf0001).collect()}
+    with pytest.raises(BadMarginError):
+        pricing.hourly_report_margins(spark, sf0001, snapshot_id=states["bad_margin"])
+    assert pricing.margin_table(spark, sf0001, snapshot_id=states["not_object"]).count() == 0
+    with pytest.raises(ValueError):
+        pricing.margin_coverage(spark, sf0001, snapshot_id=states["not_object"])
+    plain = {tuple(r[:5]): r.PaymentSum for r in reports_hourly(spark, sf0001)}
+    no_margins = {tuple(r[:5]): r.PaymentSum
+                  for r in pricing.hourly_report_margins(spark, sf0001, snapshot_id=states["not_object"]).collect()}
+    assert no_margins == plain
+
+
+def reports_hourly(spark, tables):
+    from adspend.plans import reports
+    return reports.hourly_report(spark, tables).collect()
