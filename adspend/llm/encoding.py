@@ -17,7 +17,7 @@ import numpy as np
 # Unicode's white space in UTF-8, as the tokenizers' patterns take it.
 _SPACE = (rb"(?:[\t-\r ]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]"
           rb"|\xe2\x81\x9f|\xe3\x80\x80)")
-_SPACE_CHARS = "\t-\r \x85\xa0  -     　"
+_SPACE_CHARS = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _UNEVEN = re.compile(_SPACE + rb" | \Z")
 _WORD = re.compile(f"[{_SPACE_CHARS}]*[^{_SPACE_CHARS}]+|[{_SPACE_CHARS}]+")
 

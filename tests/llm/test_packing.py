@@ -6,13 +6,10 @@ from tokenizers import Tokenizer
 
 from adspend.llm import packing
 from adspend.llm.encoding import tokenizer_encoder
+from tests.llm.odd_texts import ODD_TEXTS as ODD
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
-# Made-up texts with odd white space, marks and casing.
-ODD = ["", " ", "a  b\n c", "Tab\there \x1c!\x1c x", "no\xa0break   em ", "x" * 30_000, "<|endoftext|> y",
-       "ÉCOLE ÎLE İstanbul ΣΑΣ", "don't  we'LL\r\n\r\nok", " lead", "trail ", "é ́x", "日本語 テキスト"]
-
 
 @pytest.mark.parametrize("name,drops", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_word_by_word_ids_equal_whole_text_ids(name, drops):
