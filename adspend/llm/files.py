@@ -22,7 +22,7 @@ def write_once(uri: str, name: str, write: Callable) -> str:
     store, folder = open_folder(uri)
     store.create_dir(folder, recursive=True)
     part = f"{folder}/_{name}.{uuid.uuid4().hex}"
-    with store.open_output_stream(part) as out:
+    with store.open_output_stream(part, compression=None) as out:
         write(out)
     store.move(part, f"{folder}/{name}")
     return name
