@@ -208,6 +208,8 @@ def link_near_duplicates(docs: DataFrame, folder: str, percent: int = 85, rounds
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = saved(_estimated(pairs, classes, least), f"pairs{k}")
         wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+        if k == 0:  # a share of all texts, so it is never small enough to broadcast
+            wanted = wanted.hint("merge")
         new = saved(_confirmed(pairs, saved(_sets(docs, wanted), f"sets{k}"), percent), f"links{k}")
         if not new.limit(1).count():
             break
