@@ -18,7 +18,10 @@ import numpy as np
 _SPACE = (rb"(?:[\t-\r ]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]"
           rb"|\xe2\x81\x9f|\xe3\x80\x80)")
 _SPACE_CHARS = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_UNEVEN = re.compile(_SPACE + rb" | \Z")
+_UNEVEN = re.compile(_SPACE + rb" ")
+# the last bytes of white space; rules most texts out faster
+_LAST = b"\t\n\r\x0b\x0c \x80\x81\x82\x83\x84\x85\x86\x87\x88\x89\x8a\x9f\xa0\xa8\xa9\xaf"
+_MAYBE_UNEVEN = re.compile(b"[" + _LAST + b"] ")
 _WORD = re.compile(f"[{_SPACE_CHARS}]*[^{_SPACE_CHARS}]+|[{_SPACE_CHARS}]+")
 
 EncodeMany = Callable[[list[str]], list[bytes]]
@@ -53,7 +56,8 @@ class WordEncoder:
         heads: list[list[bytes]] = []
         tails: list[list[bytes]] = []
         for t in texts:
-            if _UNEVEN.search(t):  # runs of white space: cut before each run
+            # runs of white space, also at the end: cut before each run
+            if t[-1:] in _LAST or _MAYBE_UNEVEN.search(t) and _UNEVEN.search(t):
                 heads.append([w.encode() for w in _WORD.findall(t.decode(errors="replace"))])
                 tails.append([])
             else:
@@ -81,9 +85,19 @@ def tokenizer_encoder(path: str, drops_space: bool = False) -> WordEncoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
 
+        after_space = np.array([(tokenizer.id_to_token(k) or "").startswith("\u0120")
+                                for k in range(tokenizer.get_vocab_size())])
+
         def encode_many(words: list[str]) -> list[bytes]:
-            return [np.array(e.ids, "<u4").tobytes()
-                    for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            if drops_space or not all(w[0] == " " and " " not in w[1:] for w in words):
+                return [np.array(e.ids, "<u4").tobytes()
+                        for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            out = []  # many at once: only a word's first token begins with its space
+            for k in range(0, len(words), 1000):
+                ids = np.array(tokenizer.encode_batch_fast(["".join(words[k:k + 1000])], add_special_tokens=False)[0].ids, "<u4")
+                cuts, raw = (4 * np.flatnonzero(after_space[ids])).tolist() + [4 * len(ids)], ids.tobytes()
+                out += [raw[a:b] for a, b in zip(cuts, cuts[1:])]
+            return out
 
         _LOADED[key] = WordEncoder(encode_many, drops_space)
     return _LOADED[key]
