@@ -44,7 +44,7 @@ class _Words(dict):
     """64-bit hashes of words, the same in every process."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 800_000:
+        if len(self) > 300_000:
             self.clear()
         value = self[word] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
         return value
@@ -88,6 +88,7 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                 pa.array([sketch(s).tobytes() if len(s) else None for s in sets], pa.binary())],
                 ["doc_id", "n_shingles", "set_id", "registers"])
+        _WORDS.clear()  # the worker goes on to other work
 
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
         run, "doc_id bigint, n_shingles bigint, set_id binary, registers binary")
@@ -137,6 +138,7 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in slices(batches, "text"):
             runs = [shingles(t).tobytes() for t in texts_as_bytes(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(runs, pa.binary())], ["doc_id", "runs"])
+        _WORDS.clear()
 
     return docs.select("doc_id", F.col("text").cast("string")).join(wanted, "doc_id", "left_semi").mapInArrow(
         run, "doc_id bigint, runs binary")

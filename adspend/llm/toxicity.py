@@ -247,7 +247,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity"
         for batch in slices(batches, "text"):
             found = [model.evidence(words_of(t), known) for t in texts_as_bytes(batch.column("text"))]
             yield batch.append_column(name, pa.array(model.probability(np.array(found)), pa.float64()))
-            if len(known) > 800_000:
+            if len(known) > 300_000:
                 known = {}
 
     return docs.mapInArrow(score, schema)
