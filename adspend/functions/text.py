@@ -12,11 +12,12 @@ from __future__ import annotations
 # U+FEFF are not in the set and are kept.
 TRIM_CHARS = "".join(chr(c) for c in range(0x21))
 
-# An integer is an optional sign and ASCII digits.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+# An integer is an optional sign and ASCII digits.  ``\z`` is the very end of
+# the text; ``$`` would let a line separator follow.
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal is an optional sign, digits with at most one point, and an
 # optional exponent.  NaN and Infinity do not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def sql_str(text: str) -> str:

@@ -10,15 +10,9 @@ from ..schema import (AUDIENCE_KEY, DOCUMENT_COLUMNS, DOCUMENT_SUMS, MONEY_SUMS,
                       REPORT_MEASURES)
 from .audience import FIRST_SEEN_ORDER, first_struct_aggs, registry_membership
 
-# Money is summed as a decimal of this type and returned as a double: a
-# decimal sum does not depend on the order in which rows are added, so
-# every run and every engine gives the same total.  A row is rounded by at
-# most 5e-9.
-MONEY_DECIMAL = "decimal(38,8)"
-
-
 def money_sum(c: Column) -> Column:
-    return F.sum(c.cast(MONEY_DECIMAL)).cast("double")
+    """The sum of an amount as a double, so that no accepted price is too large or too small for it."""
+    return F.sum(c.cast("double"))
 
 
 def measure_sum(out: str, source: str) -> Column:
@@ -60,7 +54,7 @@ def report_with_new_audiences(derived: DataFrame, registry: DataFrame | None = N
     fine_key = list(dict.fromkeys([*extra_keys, *AUDIENCE_KEY, "ReqDate", "ReqHour"]))
     sums8 = [(o, s) for o, s in REPORT_MEASURES if s not in ("NewAudience", "NewclickAudience")]
     fine = derived.groupBy(*fine_key).agg(
-        *[(F.sum(F.col(s).cast(MONEY_DECIMAL)) if o in MONEY_SUMS else F.sum(s)).alias(o)
+        *[(money_sum(F.col(s)) if o in MONEY_SUMS else F.sum(s)).alias(o)
           for o, s in sums8],
         *first_struct_aggs(order, [], gated))
     if not gated:
@@ -110,12 +104,14 @@ def top_creatives_by_spend(report: DataFrame, k: int = 3) -> DataFrame:
 
     The window is partitioned by advertiser and day over per-creative day
     totals, which are already aggregated, so no partition holds raw rows.
+    Spend is ranked to 8 decimals, so equal spend ties whatever the order
+    in which it was summed.
     """
     daily = (report.where(F.col("ReqDate").isNotNull())
              .groupBy("AdvertisersID", "ReqDate", "ADOrderID", "ADCreativeID")
              .agg(money_sum(F.col("PaymentSum")).alias("PaymentSum")))
     w = Window.partitionBy("AdvertisersID", "ReqDate").orderBy(
-        F.col("PaymentSum").desc_nulls_last(), F.col("ADOrderID"), F.col("ADCreativeID"))
+        F.round("PaymentSum", 8).desc_nulls_last(), F.col("ADOrderID"), F.col("ADCreativeID"))
     return (daily.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("AdvertisersID", "ReqDate", F.col("rank").cast("int").alias("rank"),
                     "ADOrderID", "ADCreativeID", "PaymentSum"))

@@ -57,14 +57,20 @@ def registry_compact(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(out)
 
 
+def largest_batch(rows: DataFrame) -> int:
+    """The largest batch id among registry rows, 0 without any."""
+    return rows.agg(F.max("batch_id")).first()[0] or 0
+
+
 def audience_registry_append(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Append the batch's unseen keys to the registry as batch 1 + the largest batch id.
 
     Returns the rows appended, read back from the written partition.
     """
     store = store_dir or fresh_run_dir(spark, "registry")
-    reg = AudienceRegistry(spark, store, registry(spark, tables_dir))
-    batch = reg.max_batch_id() + 1
+    base = registry(spark, tables_dir)
+    reg = AudienceRegistry(spark, store, base)
+    batch = largest_batch(base) + 1  # not counting the store, so a second run replaces this batch
     new_rows = aud.new_registry_rows(accepted_records(spark, tables_dir), reg.rows(before_batch=batch), batch)
     reg.append(new_rows)
     return reg.written().where(F.col("batch_id") == batch)
@@ -89,7 +95,7 @@ def audience_backfill_by_file(spark: SparkSession, tables_dir: str, store_dir: s
     store = store_dir or fresh_run_dir(spark, "backfill_registry")
     base = registry(spark, tables_dir)
     reg = AudienceRegistry(spark, store, base)
-    start = reg.max_batch_id()
+    start = largest_batch(base)  # not counting the store, so a second run replaces the first
     records = accepted_records(spark, tables_dir)
     files = records.select("file_path").distinct()
     first_file = records.groupBy(*AUDIENCE_KEY).agg(F.min("file_path").alias("file_path"))

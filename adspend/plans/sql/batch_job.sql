@@ -19,8 +19,8 @@ SELECT file_path, AdvertisersID, ADOrderID, ADCreativeID, ReqDate, ReqHour,
        sum(IsClick)::BIGINT AS IsClickSum,
        sum(IsTakeBid)::BIGINT AS IsTakeBidSum,
        sum(IsSuccessBid)::BIGINT AS IsSuccessBidSum,
-       sum(Payment::DECIMAL(38, 8))::DOUBLE AS PaymentSum,
-       sum(cost::DECIMAL(38, 8))::DOUBLE AS costSum,
+       sum(Payment::DOUBLE) AS PaymentSum,
+       sum(cost::DOUBLE) AS costSum,
        sum(IndependentAudience)::BIGINT AS IndependentAudienceSum,
        sum(IndependentAudienceclickAudience)::BIGINT AS IndependentAudienceclickAudienceSum,
        sum(CASE WHEN is_first AND NOT seen_show THEN 1 ELSE 0 END)::BIGINT AS NewAudienceSum,

@@ -1,5 +1,5 @@
 SELECT ADPlatformProviderID, ReqDate, count(*)::BIGINT AS records,
        sum(IsTakeBid)::BIGINT AS bids, sum(IsSuccessBid)::BIGINT AS wins,
-       sum(cost::DECIMAL(38, 8))::DOUBLE AS costSum
+       sum(cost::DOUBLE) AS costSum
 FROM derived
 GROUP BY ADPlatformProviderID, ReqDate

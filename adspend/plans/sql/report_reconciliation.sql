@@ -8,15 +8,15 @@
 ), stored AS (
     SELECT AdvertisersID, ADOrderID, ADCreativeID, ReqDate, ReqHour,
            sum(IsShowSum) AS IsShowSum, sum(IsClickSum) AS IsClickSum, sum(IsTakeBidSum) AS IsTakeBidSum,
-           sum(IsSuccessBidSum) AS IsSuccessBidSum, sum(PaymentSum::DECIMAL(38, 8))::DOUBLE AS PaymentSum,
-           sum(costSum::DECIMAL(38, 8))::DOUBLE AS costSum, sum(IndependentAudienceSum) AS IndependentAudienceSum,
+           sum(IsSuccessBidSum) AS IsSuccessBidSum, sum(PaymentSum::DOUBLE) AS PaymentSum,
+           sum(costSum::DOUBLE) AS costSum, sum(IndependentAudienceSum) AS IndependentAudienceSum,
            sum(IndependentAudienceclickAudienceSum) AS IndependentAudienceclickAudienceSum
     FROM stored_counted GROUP BY AdvertisersID, ADOrderID, ADCreativeID, ReqDate, ReqHour
 ), logged AS (
     SELECT AdvertisersID, ADOrderID, ADCreativeID, ReqDate, ReqHour,
            sum(IsShow) AS IsShowSum, sum(IsClick) AS IsClickSum, sum(IsTakeBid) AS IsTakeBidSum,
-           sum(IsSuccessBid) AS IsSuccessBidSum, sum(Payment::DECIMAL(38, 8))::DOUBLE AS PaymentSum,
-           sum(cost::DECIMAL(38, 8))::DOUBLE AS costSum, sum(IndependentAudience) AS IndependentAudienceSum,
+           sum(IsSuccessBid) AS IsSuccessBidSum, sum(Payment::DOUBLE) AS PaymentSum,
+           sum(cost::DOUBLE) AS costSum, sum(IndependentAudience) AS IndependentAudienceSum,
            sum(IndependentAudienceclickAudience) AS IndependentAudienceclickAudienceSum
     FROM derived GROUP BY AdvertisersID, ADOrderID, ADCreativeID, ReqDate, ReqHour
 ), both_sides AS (

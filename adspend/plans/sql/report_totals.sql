@@ -10,7 +10,7 @@ WITH counted AS (
 SELECT AdvertisersID, ADOrderID, ADCreativeID, ReqDate, ReqHour,
        sum(IsShowSum)::BIGINT AS IsShowSum, sum(IsClickSum)::BIGINT AS IsClickSum,
        sum(IsTakeBidSum)::BIGINT AS IsTakeBidSum, sum(IsSuccessBidSum)::BIGINT AS IsSuccessBidSum,
-       sum(PaymentSum::DECIMAL(38, 8))::DOUBLE AS PaymentSum, sum(costSum::DECIMAL(38, 8))::DOUBLE AS costSum,
+       sum(PaymentSum::DOUBLE) AS PaymentSum, sum(costSum::DOUBLE) AS costSum,
        sum(IndependentAudienceSum)::BIGINT AS IndependentAudienceSum,
        sum(IndependentAudienceclickAudienceSum)::BIGINT AS IndependentAudienceclickAudienceSum
 FROM counted

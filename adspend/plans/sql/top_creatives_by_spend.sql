@@ -1,6 +1,6 @@
 , daily AS (
     SELECT AdvertisersID, ReqDate, ADOrderID, ADCreativeID,
-           sum(Payment::DECIMAL(38, 8))::DOUBLE AS PaymentSum
+           sum(Payment::DOUBLE) AS PaymentSum
     FROM derived WHERE ReqDate IS NOT NULL
     GROUP BY AdvertisersID, ReqDate, ADOrderID, ADCreativeID
 ), ranked AS (

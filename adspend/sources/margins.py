@@ -33,7 +33,10 @@ def _parsed(docs: DataFrame) -> DataFrame:
     fetched = "(status IS NOT NULL AND status = 200 AND body IS NOT NULL)"
     return docs.selectExpr(
         "*", f"{fetched} AS _fetched",
-        f"CASE WHEN {fetched} THEN try_parse_json(body) END AS _v").selectExpr(
+        f"CASE WHEN {fetched} THEN try_parse_json(concat('[', body, ',\"end\"]')) END AS _a").selectExpr(
+        # the body must be one JSON value: the parser alone would ignore text after it
+        "*", "CASE WHEN to_json(variant_get(_a, '$[1]', 'variant')) = '\"end\"' "
+        "AND variant_get(_a, '$[2]', 'variant') IS NULL THEN variant_get(_a, '$[0]', 'variant') END AS _v").selectExpr(
         "*", "coalesce(startswith(schema_of_variant(_v), 'OBJECT<'), false) AS _is_object").selectExpr(
         "*", "CASE WHEN _is_object THEN variant_get(_v, '$', 'map<string,variant>') END AS _members")
 

@@ -34,6 +34,15 @@ def _norm(v):
     return v
 
 
+def same_rows(a, b, rel_tol: float = 1e-9) -> bool:
+    """Whether two collections of rows agree in any order, amounts within a relative tolerance."""
+    a, b = rows_of(a), rows_of(b)
+    return len(a) == len(b) and all(
+        len(x) == len(y) and all(p == q or isinstance(p, float) and isinstance(q, float)
+                                 and math.isclose(p, q, rel_tol=rel_tol, abs_tol=1e-6) for p, q in zip(x, y))
+        for x, y in zip(a, b))
+
+
 def rows_of(records) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in records), key=repr)
 

@@ -4,6 +4,7 @@ import json
 
 from adspend.plans import pricing, reports
 from adspend.schema import DOCUMENT_COLUMNS
+from tests.compare import same_rows
 
 
 def test_documents_have_the_stored_members_in_order(spark, sf0001):
@@ -52,9 +53,8 @@ def test_repartitioning_changes_nothing(spark, sf0001):
     results = []
     for layout in (lines.coalesce(1), lines.repartition(7), lines.repartition(13, "value")):
         derived = derive(accepted(parse_records(layout, LINE_ID)))
-        results.append(sorted(map(tuple, rep.report_with_new_audiences(derived, registry(spark, sf0001)).collect()),
-                              key=repr))
-    assert results[0] == results[1] == results[2]
+        results.append(rep.report_with_new_audiences(derived, registry(spark, sf0001)).collect())
+    assert same_rows(results[0], results[1]) and same_rows(results[1], results[2])
 
 
 def test_row_level_flags_sum_to_the_report(spark, sf0001):
@@ -62,9 +62,7 @@ def test_row_level_flags_sum_to_the_report(spark, sf0001):
     from adspend.operators.audience import with_first_seen
     from adspend.plans import records
 
-    def rows(df):
-        return sorted(map(tuple, df.collect()), key=repr)
-
-    assert rows(rep.hourly_report(records.enrich_log(spark, sf0001))) == rows(reports.hourly_report(spark, sf0001))
+    assert same_rows(rep.hourly_report(records.enrich_log(spark, sf0001)).collect(),
+                     reports.hourly_report(spark, sf0001).collect())
     gated = with_first_seen(records.derived_records(spark, sf0001), gated=True)
-    assert rows(rep.hourly_report(gated)) == rows(reports.hourly_report_gated(spark, sf0001))
+    assert same_rows(rep.hourly_report(gated).collect(), reports.hourly_report_gated(spark, sf0001).collect())
