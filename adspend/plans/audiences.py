@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions import rules
+from ..functions.keys import SKETCH_LG_K, SKETCH_VALUE
 from ..operators import audience as aud
 from ..operators.registry import AudienceRegistry
 from ..schema import AUDIENCE_KEY, CLICK, LINE_ID, REGISTRY_COLUMNS, SHOW
@@ -114,15 +115,14 @@ def audience_backfill_by_file(spark: SparkSession, tables_dir: str, store_dir: s
                     F.coalesce("new_click", F.lit(0)).cast("bigint").alias("new_click")))
 
 
-def approx_distinct_audience(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct users reached by impressions per advertiser and day.
 
-    HyperLogLog++ sketches aggregate map-side; ``rsd`` is the relative
-    standard deviation of the estimate.
+    The sketches aggregate map-side and count small groups nearly exactly.
     """
     shown = derived_records(spark, tables_dir).where(F.col("IsShow") == 1)
     return shown.groupBy("AdvertisersID", "ReqDate").agg(
-        F.approx_count_distinct("Uuid", rsd).cast("double").alias("users"))
+        F.expr(f"CAST(hll_sketch_estimate(hll_sketch_agg({SKETCH_VALUE}, {SKETCH_LG_K})) AS DOUBLE)").alias("users"))
 
 
 def win_price_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:

@@ -1,15 +1,17 @@
 """Estimating jobs stay within their stated error of a brute-force count."""
 
 import math
+import os
 
 from pyspark.sql import functions as F
 
 from adspend.plans import audiences, records
 
 
-def test_distinct_audience_within_five_percent(spark, sf001):
-    est = {(r.AdvertisersID, r.ReqDate): r.users for r in audiences.approx_distinct_audience(spark, sf001).collect()}
-    exact_df = (records.derived_records(spark, sf001).where("IsShow = 1")
+def test_distinct_audience_within_five_percent(spark):
+    tables = os.environ["TEST_DATA_DIR"] + "/sf0.1"  # many small groups
+    est = {(r.AdvertisersID, r.ReqDate): r.users for r in audiences.approx_distinct_audience(spark, tables).collect()}
+    exact_df = (records.derived_records(spark, tables).where("IsShow = 1")
                 .groupBy("AdvertisersID", "ReqDate").agg(F.countDistinct("Uuid").alias("n")))
     exact = {(r.AdvertisersID, r.ReqDate): r.n for r in exact_df.collect()}
     assert est.keys() == exact.keys()
