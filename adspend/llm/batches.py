@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
+def map_batches(df: DataFrame, run: Callable, schema) -> DataFrame:
+    """``df.mapInArrow`` in batches of about 8 MB.
+
+    Rows hold whole texts, so Spark's default of 64 MB a batch, held by both the
+    JVM and Python for every core, would fill an executor's memory.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    return df.mapInArrow(run, schema)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str,
            max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """Cut record batches into runs of rows with about ``max_bytes`` of text each.

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adspend.llm.batches import slices, spread, texts_as_bytes
+from adspend.llm.batches import map_batches, slices, spread, texts_as_bytes
 from adspend.session import fresh_run_dir
 from adspend.sources.tables import read_table
 
@@ -90,7 +90,7 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
                 ["doc_id", "n_shingles", "set_id", "registers"])
         _WORDS.clear()  # the worker goes on to other work
 
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
+    return docs.select("doc_id", F.col("text").cast("string")).transform(map_batches,
         run, "doc_id bigint, n_shingles bigint, set_id binary, registers binary")
 
 
@@ -112,7 +112,7 @@ def _estimated(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame
             # four to five standard errors below the limit
             yield batch.select(["a", "b"]).filter(pa.array(similarity >= least - 0.25))
 
-    return possible.select("a", "b", "n_a", "n_b", "r_a", "r_b").mapInArrow(run, "a bigint, b bigint")
+    return possible.select("a", "b", "n_a", "n_b", "r_a", "r_b").transform(map_batches, run, "a bigint, b bigint")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -129,7 +129,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 same.append(100 * common >= percent * (len(a) + len(b) - common))
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    return pairs.select("a", "b", "s_a", "s_b").mapInArrow(run, "a bigint, b bigint")
+    return pairs.select("a", "b", "s_a", "s_b").transform(map_batches, run, "a bigint, b bigint")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(runs, pa.binary())], ["doc_id", "runs"])
         _WORDS.clear()
 
-    return docs.select("doc_id", F.col("text").cast("string")).join(wanted, "doc_id", "left_semi").mapInArrow(
+    return docs.select("doc_id", F.col("text").cast("string")).join(wanted, "doc_id", "left_semi").transform(map_batches,
         run, "doc_id bigint, runs binary")
 
 

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adspend.llm.batches import slices, spread, texts_as_bytes
+from adspend.llm.batches import map_batches, slices, spread, texts_as_bytes
 from adspend.llm.encoding import tokenizer_encoder
 from adspend.sources.tables import read_table
 
@@ -149,7 +149,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capaci
     rows are packed each for themselves; other columns are ignored; an empty
     table gives no rows.
     """
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).transform(map_batches,
         lambda batches: _pack(batches, tokenizer_path, end_id, capacity, group_sequences), PIECES)
 
 

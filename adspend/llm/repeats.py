@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from adspend.llm.batches import slices, spread, texts_as_bytes
+from adspend.llm.batches import map_batches, slices, spread, texts_as_bytes
 from adspend.llm.files import open_folder
 from adspend.session import fresh_run_dir
 from adspend.sources.tables import read_table
@@ -125,7 +125,7 @@ def _neighbourhoods(texts: DataFrame, length: int, short: int) -> DataFrame:
                     "short": pa.array(np.concatenate([value[first].view("i8"), rest]), mask=extra),
                     "whole": pa.array(np.concatenate([whole.view("i8"), rest]), mask=extra)})
 
-    return texts.select("key", "base", "weight", "text").mapInArrow(
+    return texts.select("key", "base", "weight", "text").transform(map_batches,
         run, "key bigint, at bigint, base bigint, many int, weight bigint, short bigint, whole bigint")
 
 
@@ -141,7 +141,7 @@ def _excerpts(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
 
     lists = runs.groupBy("key", "base").agg(F.collect_list(F.struct("at", "many", "weight")).alias("runs"))
     one_each = texts.select("key", "base", "text").join(lists, ["key", "base"])
-    return one_each.mapInArrow(cut, "key bigint, base bigint, weight bigint, text binary")
+    return one_each.transform(map_batches, cut, "key bigint, base bigint, weight bigint, text binary")
 
 
 def repeated_starts(texts: DataFrame, folder: str, length: int = 200) -> DataFrame:
@@ -211,7 +211,7 @@ def remove_repeats(docs: DataFrame, folder: str, length: int = 200) -> DataFrame
                 [*columns, *new])
 
     schema = StructType([*docs.schema.fields, StructField("kept", BinaryType()), *(StructField(c, LongType()) for c in new[1:])])
-    return keyed.join(starts, "_key", "left").mapInArrow(cut, schema)
+    return keyed.join(starts, "_key", "left").transform(map_batches, cut, schema)
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from adspend.llm.batches import slices, spread, texts_as_bytes
+from adspend.llm.batches import map_batches, slices, spread, texts_as_bytes
 from adspend.sources.tables import read_table
 
 # What a character may stand for, besides itself if it is a letter.
@@ -58,7 +58,7 @@ def character_counts(docs: DataFrame) -> DataFrame:
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"trigram": pa.array(found, pa.int64()), "n": pa.array(total[found], pa.int64())})
 
-    return (docs.select(F.col("text").cast("string")).mapInArrow(count, "trigram bigint, n bigint")
+    return (docs.select(F.col("text").cast("string")).transform(map_batches, count, "trigram bigint, n bigint")
             .groupBy("trigram").agg(F.sum("n").alias("n")))
 
 
@@ -227,7 +227,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, min
             "words": [list(model.weights)], "weights": [list(model.weights.values())],
             "intercept": [model.intercept], "slope": [model.slope]})
 
-    learned = rows.mapInArrow(fit, "words array<string>, weights array<double>, intercept double, slope double").first()
+    learned = rows.transform(map_batches, fit, "words array<string>, weights array<double>, intercept double, slope double").first()
     if learned is None:
         return ToxicityModel(characters, {}, -2.0, 0.5)
     return ToxicityModel(characters, dict(zip(learned.words, learned.weights)), learned.intercept, learned.slope)
@@ -250,7 +250,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity"
             if len(known) > 300_000:
                 known = {}
 
-    return docs.mapInArrow(score, schema)
+    return docs.transform(map_batches, score, schema)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

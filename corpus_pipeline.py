@@ -34,8 +34,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """Cut passages that occur more than once; other texts stay as they are."""
     cut = repeats.remove_repeats(spread(docs), fresh_run_dir(spark, "repeats"))
     # a cut can leave part of a character, which is dropped with it
-    rest = F.translate(F.decode("kept", F.lit("UTF-8")), "�", "") if False else F.regexp_replace(
-        F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
+    rest = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
     return (cut.withColumn("text", F.when(F.col("n_removed") > 0, rest).otherwise(F.col("text")))
             .withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")))
             .select(docs.columns))
