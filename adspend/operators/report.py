@@ -8,7 +8,8 @@ from pyspark.sql.window import Window
 
 from ..schema import (AUDIENCE_KEY, DOCUMENT_COLUMNS, DOCUMENT_SUMS, MONEY_SUMS, REPORT_KEY,
                       REPORT_MEASURES)
-from .audience import FIRST_SEEN_ORDER, first_struct_aggs, registry_membership
+from .audience import FIRST_SEEN_ORDER, first_struct_aggs, order_struct, registry_membership
+
 
 def money_sum(c: Column) -> Column:
     """The sum of an amount as a double, so that no accepted price is too large or too small for it."""
@@ -43,8 +44,10 @@ def report_with_new_audiences(derived: DataFrame, registry: DataFrame | None = N
     registry, as a micro-batch is.
 
     Plan: records are combined map-side to one row per audience key and
-    report group (sums plus the first record's ordering struct), so a hot
-    key is pre-aggregated before any exchange.  Registry flags join those
+    report group, so a hot key is pre-aggregated before any exchange.  Where
+    ``order`` starts with the columns that tell a key's rows apart, they also
+    tell which row holds its first record; otherwise each row carries its first
+    record's ordering struct, which costs a sort-based aggregate.  Registry flags join those
     rows by audience key; a window over the same partitioning marks the
     row holding each key's first record (a key has one row per hour and
     report group, never one per record); the rows are then summed to the
@@ -53,12 +56,16 @@ def report_with_new_audiences(derived: DataFrame, registry: DataFrame | None = N
     keys = [*extra_keys, *REPORT_KEY]
     fine_key = list(dict.fromkeys([*extra_keys, *AUDIENCE_KEY, "ReqDate", "ReqHour"]))
     sums8 = [(o, s) for o, s in REPORT_MEASURES if s not in ("NewAudience", "NewclickAudience")]
-    fine = derived.groupBy(*fine_key).agg(
-        *[(money_sum(F.col(s)) if o in MONEY_SUMS else F.sum(s)).alias(o)
-          for o, s in sums8],
-        *first_struct_aggs(order, [], gated))
-    if not gated:
-        fine = fine.withColumn("w_click", F.col("w_show"))
+    sums = [(money_sum(F.col(s)) if o in MONEY_SUMS else F.sum(s)).alias(o) for o, s in sums8]
+    group = [*extra_keys, "ReqDate", "ReqHour"]
+    if set(order[:len(group)]) == set(group):
+        first = order_struct(order[:len(group)], [])
+        shown, clicked = (F.when(F.col(c) > 0, first) if gated else first for c in ("IsShowSum", "IsClickSum"))
+        fine = derived.groupBy(*fine_key).agg(*sums).withColumns({"w_show": shown, "w_click": clicked})
+    else:
+        fine = derived.groupBy(*fine_key).agg(*sums, *first_struct_aggs(order, [], gated))
+        if not gated:
+            fine = fine.withColumn("w_click", F.col("w_show"))
     seen_show = seen_click = F.lit(False)
     if registry is not None:
         batch_keys = derived.select(*AUDIENCE_KEY).distinct() if prefilter_registry else None

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import report as rep
 from ..operators.audience import FIRST_SEEN_ORDER
-from ..schema import REPORT_SUMS
+from ..schema import DOCUMENT_SUMS, REPORT_MEASURES, REPORT_SUMS
 from ..sources.tables import read_table, registry
 from .records import derived_records
 
@@ -17,6 +17,12 @@ def hourly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.report_with_new_audiences(derived_records(spark, tables_dir))
 
 
+def hourly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly report without its new-audience sums, so records are never grouped by user."""
+    measures = [(out, source) for out, source in REPORT_MEASURES if out in DOCUMENT_SUMS]
+    return rep.hourly_report(derived_records(spark, tables_dir), measures=measures)
+
+
 def hourly_report_gated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly report where only impressions (clicks) make new impression (click) audiences."""
     return rep.report_with_new_audiences(derived_records(spark, tables_dir), gated=True)
@@ -36,11 +42,11 @@ def report_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def creative_hourly_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.creative_ctr(hourly_report(spark, tables_dir))
+    return rep.creative_ctr(hourly_totals(spark, tables_dir))
 
 
 def bid_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.bid_win_rate(hourly_report(spark, tables_dir))
+    return rep.bid_win_rate(hourly_totals(spark, tables_dir))
 
 
 def daily_advertiser_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +54,7 @@ def daily_advertiser_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_creatives_by_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.top_creatives_by_spend(hourly_report(spark, tables_dir), k=3)
+    return rep.top_creatives_by_spend(hourly_totals(spark, tables_dir), k=3)
 
 
 def provider_daily_auctions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +68,7 @@ def provider_daily_auctions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_documents_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly report rows rendered as JSON documents with the 13 stored members."""
-    return rep.report_documents(hourly_report(spark, tables_dir))
+    return rep.report_documents(hourly_totals(spark, tables_dir))
 
 
 def report_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,4 +97,4 @@ def report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     records, and by how much each sum differs where both have the key.
     """
     stored = rep.stored_totals(read_table(spark, tables_dir, "report_docs"))
-    return rep.reconcile(stored, hourly_report(spark, tables_dir))
+    return rep.reconcile(stored, hourly_totals(spark, tables_dir))

@@ -1,5 +1,6 @@
 """Report documents as JSON, and the shape of the flagship plans."""
 
+import re
 import json
 
 from adspend.plans import pricing, reports
@@ -33,6 +34,18 @@ def test_flagship_plan_stays_in_the_jvm(spark, sf0001):
     assert "Generate" in plan and "HashAggregate" in plan
 
 
+def test_hourly_report_aggregates_by_hash(spark, sf0001):
+    for job in (reports.hourly_report, reports.hourly_report_gated, reports.report_per_file):
+        assert "SortAggregate" not in plan_text(job(spark, sf0001))
+
+
+def test_roll_ups_do_not_group_by_user(spark, sf0001):
+    for job in (reports.creative_hourly_ctr, reports.bid_win_rate, reports.top_creatives_by_spend,
+                reports.report_documents_json, reports.report_reconciliation):
+        assert not re.search(r"hashpartitioning\([^)]*Uuid", plan_text(job(spark, sf0001)))
+    assert re.search(r"hashpartitioning\([^)]*Uuid", plan_text(reports.hourly_report(spark, sf0001)))
+
+
 def test_margins_are_broadcast(spark, sf0001):
     plan = pricing.join_margin(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" in plan.lower()
