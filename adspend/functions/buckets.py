@@ -21,6 +21,20 @@ def req_hour(x: str = "RequestDate") -> str:
     return f"CASE WHEN {x} <> '' THEN substring({compact_request_date(x)}, 9, 2) END"
 
 
+def request_time(x: str = "RequestDate") -> str:
+    """The request time as 14 digits ``yyyyMMddHHmmss``; NULL unless they name a real time."""
+    t = f"translate({x}, '- :T', '')"
+    return (f"CASE WHEN {t} RLIKE '^[0-9]{{14}}\\\\z' AND try_to_timestamp(substring({t}, 1, 8), 'yyyyMMdd') IS NOT NULL "
+            f"AND substring({t}, 9, 2) < '24' AND substring({t}, 11, 2) < '60' AND substring({t}, 13, 2) < '60' THEN {t} END")
+
+
+def request_seconds(t: str) -> str:
+    """Seconds since 1970-01-01 UTC of a time from :func:`request_time`."""
+    days = f"datediff(try_to_timestamp(substring({t}, 1, 8), 'yyyyMMdd'), DATE'1970-01-01')"
+    hours, minutes, seconds = (f"CAST(substring({t}, {k}, 2) AS BIGINT)" for k in (9, 11, 13))
+    return f"(({days} * 24L + {hours}) * 60 + {minutes}) * 60 + {seconds}"
+
+
 def batch_label(ts: str) -> str:
     """A run time written ``yyyyMMddHHmm``, used to label a batch."""
     return f"date_format({ts}, 'yyyyMMddHHmm')"

@@ -160,6 +160,19 @@ def duplicate_documents(docs: DataFrame) -> DataFrame:
             .where(F.col("documents") >= 2))
 
 
+def documents_of_batches(docs: DataFrame, batch_id: int | None = None) -> DataFrame:
+    """Stored documents of one batch, or of every batch, marked when a later write replaced them.
+
+    A document is ``superseded`` when its batch stored the same report key
+    again later (or at the same time under a larger ``_id``), so one document
+    per batch and report key is not: the one that the totals count.
+    Documents without a batch id belong to no batch.
+    """
+    wanted = F.col("batch_id").isNotNull() if batch_id is None else F.col("batch_id") == batch_id
+    copies = Window.partitionBy("batch_id", *REPORT_KEY).orderBy(F.col("inserted_at").desc(), F.col("_id").desc())
+    return docs.where(wanted).withColumn("superseded", F.row_number().over(copies) > 1)
+
+
 def merge_totals(totals: DataFrame, delta: DataFrame) -> DataFrame:
     """Add a batch's deltas to keyed totals; keys match exactly, NULL matching NULL."""
     both = totals.select(*REPORT_KEY, *DOCUMENT_SUMS).unionByName(delta.select(*REPORT_KEY, *DOCUMENT_SUMS))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import report as rep
 from ..operators.audience import FIRST_SEEN_ORDER
+from ..operators.users import attribute_clicks, reach_by_frequency
 from ..schema import DOCUMENT_SUMS, REPORT_MEASURES, REPORT_SUMS
 from ..sources.tables import read_table, registry
 from .records import derived_records
@@ -76,6 +77,21 @@ def report_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.stored_totals(read_table(spark, tables_dir, "report_docs"))
 
 
+def report_documents_by_batch(spark: SparkSession, tables_dir: str, batch_id: int | None = None) -> DataFrame:
+    """Stored documents by batch, marking those that a replay of their batch replaced."""
+    return rep.documents_of_batches(read_table(spark, tables_dir, "report_docs"), batch_id)
+
+
+def click_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each click's latest earlier impression of the same creative to the same user."""
+    return attribute_clicks(derived_records(spark, tables_dir))
+
+
+def reach_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users per order and number of impressions, with their clicks."""
+    return reach_by_frequency(derived_records(spark, tables_dir))
+
+
 def duplicate_report_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report keys stored twice for one batch: the trace of a batch written again."""
     return rep.duplicate_documents(read_table(spark, tables_dir, "report_docs"))
