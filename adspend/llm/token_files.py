@@ -192,7 +192,8 @@ def read_tokens(manifest: DataFrame, folder: str) -> DataFrame:
                         "doc_id": tokens.docs["doc_id"].combine_chunks(), "start": pa.array(starts + row["base"], pa.int64()),
                         "n_tokens": pa.array(counts, pa.int64()), "ids_crc32": pa.array(sums, pa.int64())})
 
-    return files.repartition(F.col("file")).mapInArrow(
+    # a given number, as Spark would join rows this small into one task that reads every file
+    return files.repartition(max(1, manifest.count()), "file").mapInArrow(
         read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
