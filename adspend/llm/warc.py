@@ -137,7 +137,8 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
                     out.append((page and int(page), size, digest, head["WARC-Type"], original and int(original)))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
-    return files.repartition(F.col("file")).mapInArrow(read, RECORDS)
+    # a given number, as Spark would join rows this small into one task that reads every file
+    return files.repartition(max(1, files.count()), "file").mapInArrow(read, RECORDS)
 
 
 def page_archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
