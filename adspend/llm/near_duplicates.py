@@ -8,9 +8,10 @@ collisions of registers drops the hopeless ones, and the rest are compared set
 by set.
 
 Texts with equal sets form one class and go on as one row.  Within a bucket
-every class is compared with one centre, not with all others, so a bucket of
-any size makes one pair a row; buckets that still hold several components are
-compared again with other centres until that brings no more links.
+every class is first compared with one centre, not with all others, so a bucket
+of any size makes one pair a row; a few more rounds take other centres.  Where a
+bucket still holds several components, all its classes from different ones are
+compared in blocks, so no link within a bucket is missed.
 """
 
 from __future__ import annotations
@@ -144,6 +145,95 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         run, "doc_id bigint, runs binary")
 
 
+def _blocks(rows: DataFrame, size: int) -> DataFrame:
+    """Deal buckets that hold several components into units in which all their pairs meet.
+
+    ``rows`` has band, key, class_id, n_shingles and component.  Returns unit,
+    class_id and component.  A bucket of up to ``size`` classes is one unit.  A
+    larger one is cut into blocks, and each two blocks are a unit, but for
+    blocks that both lie in the bucket's largest component.
+    """
+    load = F.sum(F.lit(1 / size) + F.col("n_shingles") / (500 * size))
+    each = rows.groupBy("band", "key", "component").agg(
+        F.count("*").alias("n"), load.alias("load"), F.bit_xor(F.xxhash64("class_id")).alias("members"))
+    whole = (each.groupBy("band", "key").agg(
+        F.sum("n").alias("n"), F.count("*").alias("parts"), F.sum("load").alias("load"), F.bit_xor("members").alias("members"),
+        F.max(F.struct("load", "component")).alias("main"))
+        .where("parts > 1 and n > 2"))  # the centre has met the other one of two
+    # the same classes often share several bands
+    whole = whole.groupBy("members").agg(F.min(F.struct("band", "key", "load", "main")).alias("w")).select("members", "w.*")
+    whole = whole.selectExpr("band", "key", "members", "load > 1 as cut", "main.component as main",
+                             "greatest(1, ceil(main.load)) as n_main", "greatest(1, ceil(load - main.load)) as n_rest")
+    place = "pmod(xxhash64(class_id), {})".format
+    return (rows.join(whole, ["band", "key"])
+            .withColumn("block", F.expr(f"""case when not cut then 0 when component = main then n_rest + {place('n_main')}
+                else {place('n_rest')} end"""))
+            .withColumn("other", F.explode(F.expr("""case when not cut then array(0L)
+                when component = main then sequence(0L, n_rest - 1)
+                else filter(sequence(0L, n_rest + n_main - 1), x -> x <> block) end""")))
+            .select(F.expr("xxhash64(members, least(block, other), greatest(block, other))").alias("unit"), "class_id", "component"))
+
+
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of the ``sets`` have in common."""
+    count = len(sets)
+    _, code, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = n[code] > 1
+    row = np.repeat(np.arange(count), [len(s) for s in sets])[shared]
+    column = (np.cumsum(n > 1) - 1)[code[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    width = int(column[-1]) + 1 if len(column) else 0
+    step = min(max(1, 4_000_000 // count), max(1, width))
+    common = np.zeros((count, count))
+    for at in range(0, width, step):
+        low, high = np.searchsorted(column, [at, at + step])
+        holds = np.zeros((count, step), "f4")
+        holds[row[low:high], column[low:high] - at] = 1
+        common += holds @ holds.T
+    return common
+
+
+def _linked(units: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of components with classes in one unit whose sets overlap by ``percent``, as far as they join more."""
+    def compare(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(parts)
+        component = table["component"].to_numpy()
+        own = component.copy()
+        runs = [np.frombuffer(x.as_buffer(), "u8") for x in table["runs"]]
+        size, common = np.array([len(r) for r in runs]), overlaps(runs)
+        near = 100 * common >= percent * (size[:, None] + size - common)
+        links = []
+        for k in range(len(own)):
+            others = np.flatnonzero(near[k] & (own != own[k]))
+            while len(others):
+                links.append((component[k], component[others[0]]))
+                own[own == own[others[0]]] = own[k]
+                others = others[own[others] != own[k]]
+        if links:
+            a, b = np.sort(np.array(links), 1).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, last = [], None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            unit = batch.column("unit").to_numpy()
+            cuts = [0, *(np.flatnonzero(unit[1:] != unit[:-1]) + 1).tolist(), len(unit)]
+            for low, high in zip(cuts, cuts[1:]):
+                if held and unit[low] != last:
+                    yield from compare(held)
+                    held = []
+                held.append(batch.slice(low, high - low))
+                last = unit[low]
+        if held:
+            yield from compare(held)
+
+    return (units.join(sets, units.class_id == sets.doc_id).select("unit", "class_id", "component", "runs")
+            .repartition("unit").sortWithinPartitions("unit").transform(map_batches, run, "a bigint, b bigint"))
+
+
 def components(links: DataFrame, folder: str) -> DataFrame:
     """The smallest node reachable from each node of ``links`` (a, b): node, component.
 
@@ -169,13 +259,15 @@ def components(links: DataFrame, folder: str) -> DataFrame:
         step += 1
 
 
-def link_near_duplicates(docs: DataFrame, folder: str, percent: int = 85, rounds: int = 4) -> DataFrame:
+def link_near_duplicates(docs: DataFrame, folder: str, percent: int = 85, rounds: int = 4,
+                         block: int = 500) -> DataFrame:
     """Components of the texts of ``docs`` (doc_id, text) whose shingle sets overlap by ``percent``.
 
     Returns doc_id, n_shingles and component_id, the smallest doc_id reachable
     over links, for every row.  Null and empty texts have no shingles and stay
     alone; rows without doc_id are left as they are with a null component;
     other columns are ignored.  ``folder`` takes the intermediate tables.
+    ``rounds`` and ``block`` (classes compared at once) change the cost only.
     """
     spark = docs.sparkSession
 
@@ -189,15 +281,19 @@ def link_near_duplicates(docs: DataFrame, folder: str, percent: int = 85, rounds
         "classes")
     bands = F.posexplode(F.array(*(F.xxhash64(F.substring("registers", 2 * ROWS * k + 1, 2 * ROWS))
                                    for k in range(REGISTERS // ROWS))))
-    buckets = classes.select("class_id", bands.alias("band", "key"))
+    buckets = classes.select("class_id", "n_shingles", bands.alias("band", "key"))
     crowded = buckets.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").select("band", "key")
     buckets = saved(buckets.join(crowded, ["band", "key"]), "buckets")
     least, links, tried, found = percent / 100, None, None, None
+
+    def in_components() -> DataFrame:
+        if found is None:
+            return buckets.withColumn("component", F.col("class_id"))
+        return buckets.join(found, buckets.class_id == found.node, "left").withColumn(
+            "component", F.coalesce("component", "class_id")).drop("node")
+
     for k in range(rounds):
-        rows = buckets.withColumn("component", F.col("class_id"))
-        if links is not None:
-            rows = buckets.join(found, buckets.class_id == found.node, "left").withColumn(
-                "component", F.coalesce("component", "class_id")).drop("node")
+        rows = in_components()
         # the first centre is the smallest id, the same one in many bands; later ones differ by band
         order = F.lit(0) if k == 0 else F.xxhash64("class_id", "band", F.lit(k))
         centres = (rows.groupBy("band", "key").agg(
@@ -218,6 +314,13 @@ def link_near_duplicates(docs: DataFrame, folder: str, percent: int = 85, rounds
         tried = pairs if tried is None else tried.unionByName(pairs)
         links = new if links is None else links.unionByName(new)
         found = components(links, f"{folder}/round{k}")
+    units = saved(_blocks(in_components(), block), "units")
+    wanted = units.select(F.col("class_id").alias("doc_id")).distinct()
+    new = saved(_linked(units, saved(_sets(docs, wanted), "sets"), percent), "links")
+    if new.limit(1).count():
+        if found is not None:
+            new = new.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        found = components(new, f"{folder}/last")
     joined = sketches.join(classes.select("set_id", "class_id"), "set_id", "left")
     if found is not None:
         joined = joined.join(found, joined.class_id == found.node, "left")

@@ -40,6 +40,31 @@ def test_components_equal_all_pairs(spark, tmp_path):
     assert got == plain_components(rows)
 
 
+def edited(rng, words, changes):
+    words = list(words)
+    for at in rng.choice(len(words), changes, replace=False):
+        words[at] = f"e{rng.integers(0, 1 << 40)}"
+    return " ".join(words)
+
+
+def test_copies_that_only_their_original_links(spark, tmp_path):
+    rng = np.random.default_rng(6)
+    words = [f"w{x}" for x in rng.integers(0, 1 << 40, 200)]
+    # a made-up original and copies edited in different places, each at least 90 % like it
+    texts = [*(edited(rng, words, 2) for _ in range(400)), " ".join(words)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.component_id for r in near_duplicates.link_near_duplicates(df, str(tmp_path)).collect()} == {0}
+
+
+def test_large_buckets_are_compared_in_blocks(spark, tmp_path):
+    rng = np.random.default_rng(9)
+    words = [f"w{x}" for x in rng.integers(0, 1 << 40, 200)]
+    rows = [(d, edited(rng, words, 2)) for d in range(120)]  # made-up copies; few of them are near each other
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    linked = near_duplicates.link_near_duplicates(df, str(tmp_path), rounds=1, block=30)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in linked.collect()} == plain_components(rows)
+
+
 def test_estimate_follows_the_similarity():
     rng = np.random.default_rng(8)
     for share in (0.2, 0.5, 0.9):
