@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, the one with the smallest id."""
-    linked = near_duplicates.link_near_duplicates(spread(docs), fresh_run_dir(spark, "near-duplicates"))
+    linked = near_duplicates.link_near_duplicates(spread(docs), fresh_run_dir(spark, "near-duplicates"), percent=80)
     return docs.join(linked.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

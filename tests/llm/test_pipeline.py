@@ -15,3 +15,10 @@ def test_stages_take_odd_rows(spark, odd):
         out = stage(spark, docs, odd)
         assert out.columns == docs.columns and out.schema == docs.schema, name
         assert out.count() > 0.5 * docs.count(), name
+
+
+def test_near_copies_from_four_fifths_are_dropped(spark):
+    words = [f"w{k}" for k in range(200)]
+    copy = [f"e{k}" if k in (20, 60, 100, 140) else w for k, w in enumerate(words)]  # 176 of 216 runs of words in common
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy)), (3, "another text")], "doc_id bigint, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
