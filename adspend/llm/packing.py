@@ -14,7 +14,6 @@ two, which need no padding.
 
 from __future__ import annotations
 
-import heapq
 import os
 from collections.abc import Iterator
 
@@ -44,28 +43,19 @@ def balance(pieces: list[Piece], capacity: int, linear: float = 1.0,
     total = sum(n for _, _, n in pieces)
     count = -(-total // capacity)
     sequences: list[list[Piece]] = [[] for _ in range(count)]
-    room = [capacity] * count
+    room, cost = np.full(count, capacity), np.zeros(count)
     if total % capacity:
         room[-1] = total % capacity
-    waiting = [(0.0, k) for k in range(count)]  # by cost so far
-    heapq.heapify(waiting)
     homeless: list[Piece] = []
     for doc, start, n in sorted(pieces, key=lambda p: -p[2]):
-        passed = []
-        while waiting and room[waiting[0][1]] < n:
-            passed.append(heapq.heappop(waiting))
-            if len(passed) == 64:  # the cheapest ones are all too full: cut it later
-                break
-        if waiting and room[waiting[0][1]] >= n:
-            cost, k = heapq.heappop(waiting)
+        k = int(np.where(room >= n, cost, np.inf).argmin())
+        if room[k] >= n:
             sequences[k].append((doc, start, n))
             room[k] -= n
-            if room[k]:
-                heapq.heappush(waiting, (cost + linear * n + quadratic * n * n, k))
+            cost[k] += linear * n + quadratic * n * n
         else:
             homeless.append((doc, start, n))
-        for x in passed:
-            heapq.heappush(waiting, x)
+    room = room.tolist()
     k = 0
     for doc, start, n in homeless:
         while n:

@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -32,6 +33,14 @@ def test_sequences_are_full_and_hold_each_token_once():
     assert [sum(n for _, _, n in s) for s in cut] == [32, 8, 4, 2, 1]
 
 
+def test_only_documents_that_fit_nowhere_are_cut():
+    rng = np.random.default_rng(2)
+    pieces = [(d, 0, int(n)) for d, n in enumerate(np.clip(rng.lognormal(5, 1.2, 4000), 1, 2048))]
+    sequences = packing.balance(pieces, 2048)
+    held = [d for s in sequences for d, _, _ in s]
+    assert sum(n > 1 for n in Counter(held).values()) < 20
+
+
 def test_pieces_cover_every_document(spark):
     rows = [(i, t, "x") for i, t in enumerate([*ODD, "again and again " * 900, None, "twin", "twin"])]
     df = spark.createDataFrame(rows, "doc_id bigint, text string, sequence_id string").repartition(3)
