@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
                "$": "s", "!": "i", "|": "il", "+": "t"}
 # Cost of each step of the channel, in nats.
 SWAP, REPEAT, MARK = 1.0, 0.5, 12.0
+TELLING = 7.0  # a whole telling word in a spaced stretch, whatever its letters cost
 
 EDGE, OTHER, SYMBOLS = 0, 27, 28  # word edge, a to z, all other bytes
 _CODE = np.full(256, OTHER, "i8")
@@ -35,8 +37,9 @@ _CODE[ord("a"):ord("z") + 1] = np.arange(1, 27)
 _CODE[ord(" ")] = EDGE
 
 _PLAIN = re.compile(r"[^\W\d_]+")
-_TRIPLED = re.compile(r"(.)\1\1")
-_SPACED = re.compile(rb"(?<!\S)[!-~](?: [!-~]){2,}(?!\S)")
+_DOUBLED = re.compile(r"(.)\1")
+_LETTER = rb"(?:[!-~]|[\xc2-\xf4][\x80-\xbf]{1,3})"  # one character in UTF-8
+_SPACED = re.compile(rb"(?<!\S)" + _LETTER + rb"(?:\s+" + _LETTER + rb"){2,}(?!\S)")
 _AROUND = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) not in LOOK_ALIKES)
 _MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 
@@ -74,8 +77,13 @@ def character_model(docs: DataFrame) -> list:
     return (-np.log(smooth)).tolist()
 
 
-def restore(word: str, model: list) -> str:
-    """The most likely clean spelling of a disguised word in lower case."""
+def restore(word: str, model: list, telling: tuple[str, ...] = ()) -> str:
+    """The most likely clean spelling of a disguised word in lower case.
+
+    A space in it either ends a word or was put between the letters of one.
+    Characters alone don't tell well where words end, so the words ``telling``
+    are steps of their own there.
+    """
     n = len(word)
     run_end = [n] * n  # where the run of equal characters at each place ends
     for k in range(n - 2, -1, -1):
@@ -84,6 +92,21 @@ def restore(word: str, model: list) -> str:
     best: list[dict] = [{} for _ in range(n + 1)]
     best[0][EDGE, EDGE] = 0.0, None
     for k, char in enumerate(word):
+        if char == " ":
+            for (a, b), (cost, path) in best[k].items():
+                for state, new, way in (((a, b), cost, path), ((EDGE, EDGE), cost + model[a][b][EDGE], (path, " "))):
+                    if new < best[k + 1].get(state, (np.inf,))[0]:
+                        best[k + 1][state] = new, way
+            best[k] = {}
+            continue
+        if telling and (EDGE, EDGE) in best[k]:
+            cost, path = best[k][EDGE, EDGE]
+            for whole in telling:
+                seen, end = word[k:k + 2 * len(whole):2], min(n, k + 2 * len(whole))
+                if len(seen) == len(whole) and all(x == y or x in LOOK_ALIKES.get(y, "") for x, y in zip(whole, seen)):
+                    new = cost + TELLING + SWAP * sum(x != y for x, y in zip(whole, seen))
+                    if new < best[end].get((EDGE, EDGE), (np.inf,))[0]:
+                        best[end][EDGE, EDGE] = new, ((path, whole), " ")
         letters = [(x, SWAP) for x in LOOK_ALIKES.get(char, "")]
         if char.isalpha():
             letters.append((char, 0.0))
@@ -104,30 +127,38 @@ def restore(word: str, model: list) -> str:
                     if new < best[end].get((a, b), (np.inf,))[0]:
                         best[end][a, b] = new, path
         best[k] = {}
-    _, path = min(((cost + model[a][b][EDGE], path) for (a, b), (cost, path) in best[n].items()), key=lambda x: x[0])
+    ended = lambda path: path and path[1] == " "
+    _, path = min(((cost + (0 if ended(path) else model[a][b][EDGE]), path) for (a, b), (cost, path) in best[n].items()), key=lambda x: x[0])
     out = []
     while path:
         path, x = path
         out.append(x)
-    return "".join(reversed(out))
+    return "".join(reversed(out)).rstrip(" ")
 
 
-def clean_word(word: bytes, model: list) -> str:
+def clean_word(word: bytes, model: list, telling: tuple[str, ...] = ()) -> str:
     """A word of a text in lower case as it enters the score: plain words lose only the marks around them."""
     text = word.decode(errors="replace").lower()
     core = text.strip(_MARKS)
-    if _PLAIN.fullmatch(core) and not _TRIPLED.search(core):
+    if _PLAIN.fullmatch(core) and not _DOUBLED.search(core):
         return core
     core = text.strip(_AROUND)
     if not any(c.isalpha() for c in core):
         return core
-    return restore(core, model)
+    return restore(core, model, telling if " " in core else ())
 
 
 def words_of(text: bytes) -> set[bytes]:
-    """The distinct words of a text; letters spaced out one by one count as one word."""
+    """The distinct words of a text, and its stretches of letters spaced out one by one, with and without the spaces."""
     text = text.lower()
-    return {*text.split(), *(m.replace(b" ", b"") for m in _SPACED.findall(text))}
+    spaced = [m.split() for m in _SPACED.findall(text)]
+    return {*text.split(), *map(b"".join, spaced), *map(b" ".join, spaced)}
+
+
+def clean_words(word: bytes, model: list, telling: tuple[str, ...] = ()) -> list[str]:
+    """The clean words of one of ``words_of``; a stretch that is a single word counts without its spaces only."""
+    clean = [w for w in clean_word(word, model, telling).split(" ") if w]
+    return clean if len(clean) > 1 or b" " not in word else []
 
 
 def stems(word: str) -> list[str]:
@@ -145,10 +176,13 @@ class ToxicityModel:
     slope: float
     top: int = 3
 
-    def evidence(self, words: set[bytes], known: dict[bytes, float]) -> float:
-        for word in words.difference(known):
-            known[word] = max(self.weights.get(s, 0.0) for s in stems(clean_word(word, self.characters)))
-        return sum(sorted(filter(None, map(known.__getitem__, words)))[-self.top:])
+    def evidence(self, words: set[bytes], known: dict[bytes, tuple[float, ...]]) -> float:
+        new = words.difference(known)
+        telling = tuple(w for w in self.weights if not w.endswith("-")) if new else ()
+        for word in new:
+            found = (max(self.weights.get(s, 0.0) for s in stems(w)) for w in clean_words(word, self.characters, telling))
+            known[word] = tuple(filter(None, found))
+        return sum(sorted(chain.from_iterable(map(known.__getitem__, words)))[-self.top:])
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-self.intercept - self.slope * evidence))
@@ -160,13 +194,13 @@ def _fit(texts: list[bytes], toxic: np.ndarray, characters: list, min_texts: int
     Near copies would make their ordinary words look telling, so texts that
     agree in the two smallest hashes of their words count once.
     """
-    known: dict[bytes, str] = {}
+    known: dict[bytes, list[str]] = {}
     rows, seen = [], set()
     for text, label in zip(texts, toxic):
         words = words_of(text)
         for word in words.difference(known):
-            known[word] = clean_word(word, characters)
-        clean = {known[w] for w in words} - {""}
+            known[word] = clean_words(word, characters)
+        clean = {*chain.from_iterable(known[w] for w in words)}
         mark = tuple(sorted(_hash(w) for w in clean)[:2])
         if mark not in seen:
             seen.add(mark)
@@ -184,7 +218,7 @@ def _fit(texts: list[bytes], toxic: np.ndarray, characters: list, min_texts: int
             if odds > 3:
                 weights[word] = float(odds)
     model = ToxicityModel(characters, weights, 0.0, 1.0)
-    own: dict[bytes, float] = {}
+    own: dict[bytes, tuple[float, ...]] = {}
     held = [(model.evidence({w.encode() for w in clean}, own), label) for clean, label, learn in rows if not learn]
     x, y = np.array([e for e, _ in held]), np.array([label for _, label in held], float)
     a, b = -2.0, 0.5
@@ -243,7 +277,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity"
     schema = StructType([*docs.schema.fields, StructField(name, DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, float] = {}
+        known: dict[bytes, tuple[float, ...]] = {}
         for batch in slices(batches, "text"):
             found = [model.evidence(words_of(t), known) for t in texts_as_bytes(batch.column("text"))]
             yield batch.append_column(name, pa.array(model.probability(np.array(found)), pa.float64()))

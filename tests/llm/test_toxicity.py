@@ -26,6 +26,15 @@ def test_disguised_words_are_restored(model):
     assert b"idiot" in toxicity.words_of(b"you i d i o t there")
 
 
+def test_spaced_and_doubled_words_are_found(model):
+    # made-up insults
+    for text in ["you are a i d i o t", "y o u i d i o t", "y  o  u   1  d  i  o  t", "you are a m o r o n", "y o u m o r o n",
+                 "é i d i o t", "moorron"]:
+        assert model.evidence(toxicity.words_of(text.encode()), {}) > 0, text
+    for text in ["you are a f r i e n d", "g o o d d a y", "a b c d e f g"]:
+        assert model.evidence(toxicity.words_of(text.encode()), {}) == 0, text
+
+
 def test_restoration_is_the_cheapest_spelling():
     rng = np.random.default_rng(3)
     model = rng.random((28, 28, 28)) * 5
