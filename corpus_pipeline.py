@@ -25,9 +25,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest id."""
+    """Keep one document of each group of near-duplicates, the one with the smallest id.
+
+    Of rows that repeat an id and its text one stays.  Rows without an id are
+    not linked to others; of those with equal texts one stays.
+    """
     linked = near_duplicates.link_near_duplicates(spread(docs), fresh_run_dir(spark, "near-duplicates"), percent=80)
-    return docs.join(linked.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(linked.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -22,3 +22,10 @@ def test_near_copies_from_four_fifths_are_dropped(spark):
     copy = [f"e{k}" if k in (20, 60, 100, 140) else w for k, w in enumerate(words)]  # 176 of 216 runs of words in common
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy)), (3, "another text")], "doc_id bigint, text string")
     assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
+
+
+def test_repeated_rows_stay_once(spark):
+    rows = [(1, "a text"), (1, "a text"), (2, "a text"), (None, "no id"), (None, "no id"), (None, "other"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, "a text"), (None, "no id"), (None, "other"), (3, None)], key=str)
