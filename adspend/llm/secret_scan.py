@@ -30,9 +30,10 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{24,}"
 # Strings that look random but are no secrets: UUIDs, dated or numbered names,
 # paths, placeholders and runs of the alphabet.  Random keys hold slashes too,
 # so every part of a path has to be a name, a name with a number, or a number.
+# Groups repeat without going back (``*+``), so that names of any length pass.
 ALLOWED = (r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
-           r"|^[A-Za-z]+([_/-][A-Za-z]+)*[_/-]?[0-9]*$"
-           r"|^/*(([A-Za-z]+([_-][A-Za-z]+)*[_-]?[0-9]*|[0-9]{1,8})(/+|$)){3,}$"
+           r"|^[A-Za-z]+([_/-][A-Za-z]+)*+[_/-]?[0-9]*$"
+           r"|^/*(([A-Za-z]+([_-][A-Za-z]+)*+[_-]?[0-9]*|[0-9]{1,8})(/+|$)){3,}+$"
            r"|(?i)example|placeholder|sample|dummy|x{6}|0123456789|abcdefghij")
 
 # character class -> (its characters, window, least entropy in bits a character)
