@@ -46,16 +46,13 @@ def audience_unseen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def registry_compact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The registry compacted to one row per namespace and key, written and read back.
+    """The registry compacted to one row per namespace and key, in a folder that jobs go on with.
 
-    The compacted table is written as one new table, clustered by key,
-    which later batches read as their base registry in place of the raw
-    one; the raw registry is left as it is.
+    Later batches that write to the folder look keys up in the compacted form;
+    the raw registry is left as it is.
     """
-    out = out_dir or fresh_run_dir(spark, "registry_compact")
-    compacted = aud.compact_registry(registry(spark, tables_dir))
-    compacted.sortWithinPartitions("kind", *AUDIENCE_KEY).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    store = AudienceRegistry(spark, out_dir or fresh_run_dir(spark, "registry_compact"))
+    return store.adopt(registry(spark, tables_dir))
 
 
 def largest_batch(rows: DataFrame) -> int:

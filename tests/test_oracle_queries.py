@@ -8,7 +8,7 @@ from adspend.plans.oracle import available
 from tests.compare import assert_matches_sql
 
 MODULES = ["adspend.plans.records", "adspend.plans.reports", "adspend.plans.quality", "adspend.plans.jobs", "adspend.plans.sql_reports",
-           "adspend.plans.pricing", "adspend.plans.audiences"]
+           "adspend.plans.pricing", "adspend.plans.audiences", "adspend.plans.archive"]
 
 
 def find_job(name):
