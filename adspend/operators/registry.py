@@ -86,8 +86,9 @@ class AudienceRegistry:
         write_batch_partitions(new_rows.select(*REGISTRY_COLUMNS), self.store)
 
     def max_batch_id(self) -> int:
-        row = self.rows().agg(F.max("batch_id").alias("m")).collect()[0]
-        return int(row.m) if row.m is not None else 0
+        """The latest batch in the registry; a run may hold only earlier batches' rows of what it has merged."""
+        merged = [r.last_batch for store in (self.store, *self.shared) for r in self.runs(store)]
+        return max([self.rows().agg(F.max("batch_id")).first()[0] or 0, *merged])
 
     def compact(self, at: int | None = None) -> bool:
         """Merge this job's batches if ``at`` or more (by default ``merge_at``) have come since the last merge.

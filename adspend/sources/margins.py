@@ -8,10 +8,12 @@ repeated member name keeps its last value.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 # schema_of_variant names of JSON numbers.
 NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
@@ -96,3 +98,40 @@ def load_snapshot(spark: SparkSession, docs: DataFrame, snapshot_id: int | None
              .selectExpr("CAST(snapshot_id AS BIGINT) AS snapshot_id", "AdvertisersID",
                          "variant_get(_m, '$', 'double') AS margin"))
     return MarginSnapshot(st.snapshot_id, True, int(st.entries or 0), table)
+
+
+@dataclass
+class MarginHistory:
+    """All usable snapshots and when each was in force.
+
+    ``periods`` has a row per snapshot and day: day, since, until (null for the
+    latest), snapshot_id and is_object.  ``margins`` has snapshot_id,
+    AdvertisersID and margin.  The latest snapshot holds for all days after
+    ``last_day``, the one on which it was fetched.
+    """
+    periods: DataFrame
+    margins: DataFrame
+    snapshots: int
+    members: int
+    last_day: dt.date | None
+
+
+def load_history(spark: SparkSession, docs: DataFrame) -> MarginHistory:
+    """The history of margins in fetched snapshots.
+
+    A snapshot is in force from ``fetched_at`` until the next one; a failed fetch
+    or a bad margin leaves the one before in force.  Of snapshots fetched at the
+    same time the one with the largest id counts.
+    """
+    states = snapshot_states(spark, docs).where(F.col("state").isin(OK, NOT_OBJECT))
+    order = Window.orderBy("fetched_at", "snapshot_id")  # one row per snapshot
+    periods = states.select(
+        "snapshot_id", (F.col("state") == OK).alias("is_object"), F.coalesce("entries", F.lit(0)).alias("entries"),
+        F.col("fetched_at").alias("since"), F.lead("fetched_at").over(order).alias("until"))
+    count, members, last_day = periods.agg(F.count("*"), F.sum("entries"), F.max(F.to_date("since"))).first()
+    days = F.explode(F.expr("sequence(to_date(since), to_date(coalesce(until, since)))"))
+    margins = (_parsed(docs).join(states.where(F.col("state") == OK).select("snapshot_id"), "snapshot_id", "left_semi")
+               .select("snapshot_id", F.explode("_members").alias("AdvertisersID", "_m"))
+               .selectExpr("snapshot_id", "AdvertisersID", "variant_get(_m, '$', 'double') AS margin"))
+    return MarginHistory(periods.select(days.alias("day"), "since", "until", "snapshot_id", "is_object"), margins,
+                         count, members or 0, last_day)

@@ -58,12 +58,13 @@ def test_a_merge_that_stops_half_way_changes_nothing(spark, monkeypatch):
 
 def test_adopted_registry_is_read_by_all_writers(spark):
     shared = SharedStore(fresh_run_dir(spark, "shared"))
-    old = batch(spark, 40, [1, 2, 2]).selectExpr("*", "timestamp'2024-01-01' AS seen_at", "'key' AS row_key")
+    old = batch(spark, 40, [1, 2, 2]).unionByName(batch(spark, 41, [1])).selectExpr("*", "timestamp'2024-01-01' AS seen_at", "'key' AS row_key")
     one = reg.AudienceRegistry(spark, shared.registry("batch"), shared=shared.other_registries("batch"))
     other = reg.AudienceRegistry(spark, shared.registry("stream"), shared=shared.other_registries("stream"))
     assert one.adopt(old).count() == 4
     with pytest.raises(ValueError):
         one.adopt(old)
+    assert one.max_batch_id() == 41  # although all keys were first seen in batch 40
     other.append(batch(spark, 42, [3]))
     for seen in (one, other):
         assert seen.max_batch_id() == 42
