@@ -42,7 +42,7 @@ class Node:
 class MetricTree:
     """An M-tree over the rows of ``vectors``, for exact inner products with integer components."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, page: int = 64, seed: int = 0):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, page: int = 256, seed: int = 0):
         self.ids, self.vectors, self.page = ids, vectors, page
         squares = (vectors ** 2).sum(1)
         self.square = float(squares.max())
@@ -78,14 +78,20 @@ class MetricTree:
                 break
             near = np.abs(distance - node.to_pivot)  # no entry's pivot is closer than this
             if node.children is not None:
-                for c in np.flatnonzero(near - node.radii <= limit).tolist():
-                    to_child = float(np.linalg.norm(point - node.pivots[c]))
-                    bound = to_child - node.radii[c] - self.slack
+                near_by = np.flatnonzero(near - node.radii <= limit)
+                to_child = np.linalg.norm(node.pivots[near_by] - point, axis=1)
+                bounds = to_child - node.radii[near_by] - self.slack
+                for bound, c, apart in zip(bounds.tolist(), near_by.tolist(), to_child.tolist()):
                     if bound <= limit:
-                        heapq.heappush(queue, (bound, next(turn), node.children[c], to_child))
+                        heapq.heappush(queue, (bound, next(turn), node.children[c], apart))
                 continue
             rows = node.rows[near <= limit]
-            for score, row in zip((self.vectors[rows] @ query).tolist(), self.ids[rows].tolist()):
+            scores = self.vectors[rows] @ query
+            if len(rows) > k + 1:  # only a page's own best can be among the best of all, one of them the query's row
+                least = np.partition(scores, -k - 1)[-k - 1]
+                least = max(least, best[0][0]) if len(best) == k else least
+                rows, scores = rows[scores >= least], scores[scores >= least]
+            for score, row in zip(scores.tolist(), self.ids[rows].tolist()):
                 if row != own:
                     entry = int(score), -row
                     if len(best) < k:
