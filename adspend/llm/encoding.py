@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 
@@ -24,35 +25,71 @@ _LAST = b"\t\n\r\x0b\x0c \x80\x81\x82\x83\x84\x85\x86\x87\x88\x89\x8a\x9f\xa0\xa
 _MAYBE_UNEVEN = re.compile(b"[" + _LAST + b"] ")
 _WORD = re.compile(f"[{_SPACE_CHARS}]*[^{_SPACE_CHARS}]+|[{_SPACE_CHARS}]+")
 
+# A letter or digit never shares a token with a mark that follows it.
+_PARTS = re.compile(rb"(?<=[A-Za-z0-9])(?=[!-/:-@\[-`{-~])")
+
 EncodeMany = Callable[[list[str]], list[bytes]]
 
 
+class _Known:
+    """Ids of strings met lately, ``most`` at most; ``make`` encodes new ones."""
+
+    def __init__(self, make: Callable[[list[bytes]], Iterable[bytes]], most: int):
+        self.make, self.most = make, most
+        self.ids: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
+
+    def learn(self, strings: set[bytes]) -> dict[bytes, bytes]:
+        """A dictionary that holds the ids of all ``strings``, until the next call."""
+        missing = strings.difference(self.ids)
+        if missing:
+            if 2 * (len(self.ids) + len(missing)) > self.most:  # strings met again come back from the earlier half
+                self.ids, self.earlier, missing = {}, self.ids, strings
+            new = []
+            for s in missing:
+                ids = self.earlier.get(s)
+                if ids is None:
+                    new.append(s)
+                else:
+                    self.ids[s] = ids
+            self.ids.update(zip(new, self.make(new)))
+        return self.ids
+
+
 class WordEncoder:
     """Whole texts to ids, as little-endian unsigned 32-bit integers.
 
     ``encode_many`` encodes short strings.  ``drops_space`` says that the
-    tokenizer ignores white space and the case of A-Z.  At most ``max_words``
-    words are kept; beyond that, those of the latest texts are.
+    tokenizer ignores white space and the case of A-Z.  New words are cut
+    before marks, as the parts are more often known than the whole.
     """
 
     def __init__(self, encode_many: EncodeMany, drops_space: bool = False, max_words: int = 800_000):
-        self.encode_many, self.drops_space, self.max_words = encode_many, drops_space, max_words
-        self.spaced: dict[bytes, bytes] = {}  # ids of a word after one space
-        self.plain: dict[bytes, bytes] = {}   # ids of a string as it stands
-
-    def _learn(self, known: dict[bytes, bytes], words: set[bytes], before: str) -> dict[bytes, bytes]:
-        missing = list(words.difference(known))
-        if missing:
-            if len(known) + len(missing) > self.max_words:
-                known = {w: known[w] for w in words if w in known}
-            known.update(zip(missing, self.encode_many([before + w.decode(errors="replace") for w in missing])))
-        return known
+        def parts(before: str) -> _Known:
+            return _Known(lambda new: encode_many([before + s.decode(errors="replace") for s in new]), max_words // 2)
+
+        self.drops_space = drops_space
+        rest = parts("")
+        self.plain = _Known(lambda words: self._join(words, rest, rest), max_words)  # strings as they stand
+        first = parts(" ")
+        self.spaced = _Known(lambda words: self._join(words, first, rest), max_words)  # words after one space
+
+    def _join(self, words: Iterable[bytes], first: _Known, rest: _Known) -> Iterator[bytes]:
+        """The ids of ``words`` from those of their parts; ``first`` knows each word's first part."""
+        split = {w: _PARTS.split(w) for w in words if not w.isalnum()}
+        parts = {p for own in split.values() for p in own[1:]}
+        heads = {w for w in words if w not in split}.union(own[0] for own in split.values())
+        if first is rest:
+            heads |= parts
+        heads = first.learn(heads)
+        ids = heads if first is rest else rest.learn(parts)
+        return (heads[own[0]] + b"".join([ids[p] for p in own[1:]]) if (own := split.get(w)) else heads[w] for w in words)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if self.drops_space:
             parts = [t.lower().split() for t in texts]
-            self.plain = self._learn(self.plain, set().union(*parts), "")
-            return [b"".join(map(self.plain.__getitem__, p)) for p in parts]
+            ids = self.plain.learn(set().union(*parts))
+            return [b"".join(map(ids.__getitem__, p)) for p in parts]
         heads: list[list[bytes]] = []
         tails: list[list[bytes]] = []
         for t in texts:
@@ -64,10 +101,8 @@ class WordEncoder:
                 first, *rest = t.split(b" ")
                 heads.append([first] if first else [])
                 tails.append(rest)
-        self.plain = self._learn(self.plain, set().union(*heads), "")
-        self.spaced = self._learn(self.spaced, set().union(*tails), " ")
-        return [b"".join(map(self.plain.__getitem__, h)) + b"".join(map(self.spaced.__getitem__, t))
-                for h, t in zip(heads, tails)]
+        plain, spaced = self.plain.learn(set().union(*heads)), self.spaced.learn(set().union(*tails))
+        return [b"".join(map(plain.__getitem__, h)) + b"".join(map(spaced.__getitem__, t)) for h, t in zip(heads, tails)]
 
 
 _LOADED: dict[tuple, WordEncoder] = {}
@@ -85,19 +120,30 @@ def tokenizer_encoder(path: str, drops_space: bool = False) -> WordEncoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
 
-        after_space = np.array([(tokenizer.id_to_token(k) or "").startswith("\u0120")
-                                for k in range(tokenizer.get_vocab_size())])
+        tokens = [tokenizer.id_to_token(k) or "" for k in range(tokenizer.get_vocab_size())]
+        # many words go in at once and are told apart by the token that ends, or begins, each of them
+        ends_word = np.array([t.endswith("</w>") for t in tokens])
+        begins_word = np.array([t.startswith("\u0120") for t in tokens])
+
+        def one_by_one(words: list[str]) -> list[bytes]:
+            return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+        def together(words: list[str]) -> list[bytes]:
+            text = (" " if drops_space else "").join(words)
+            ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            cuts = np.append(0, np.flatnonzero(ends_word[ids]) + 1) if drops_space else np.append(np.flatnonzero(begins_word[ids]), len(ids))
+            if len(cuts) != len(words) + 1:
+                return one_by_one(words)
+            cuts, raw = (4 * cuts).tolist(), ids.tobytes()
+            return [raw[a:b] for a, b in zip(cuts, cuts[1:])]
 
         def encode_many(words: list[str]) -> list[bytes]:
-            if drops_space or not all(w[0] == " " and " " not in w[1:] for w in words):
-                return [np.array(e.ids, "<u4").tobytes()
-                        for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            out = []  # many at once: only a word's first token begins with its space
-            for k in range(0, len(words), 1000):
-                ids = np.array(tokenizer.encode_batch_fast(["".join(words[k:k + 1000])], add_special_tokens=False)[0].ids, "<u4")
-                cuts, raw = (4 * np.flatnonzero(after_space[ids])).tolist() + [4 * len(ids)], ids.tobytes()
-                out += [raw[a:b] for a, b in zip(cuts, cuts[1:])]
-            return out
+            simple = str.isalpha if drops_space else lambda w: w[:1] == " " and " " not in w[1:]
+            joined = [w for w in words if simple(w)]
+            ids = dict(zip(joined, chain.from_iterable(together(joined[k:k + 1000]) for k in range(0, len(joined), 1000))))
+            others = [w for w in words if w not in ids]
+            ids.update(zip(others, one_by_one(others)))
+            return [ids[w] for w in words]
 
         _LOADED[key] = WordEncoder(encode_many, drops_space)
     return _LOADED[key]
