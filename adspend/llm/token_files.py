@@ -32,7 +32,9 @@ _TRAILER = struct.Struct("<QQQQ")
 
 
 def pack_bits(ids: np.ndarray, width: int) -> bytes:
-    """Pack ids below ``2 ** width`` (width 1 to 32) into ``width`` bits each."""
+    """Pack ids below ``2 ** width`` (width 1 to 32) into ``width`` bits each; larger ids are an error."""
+    if len(ids) and int(ids.max()) >> width:
+        raise ValueError(f"id {ids.max()} does not fit in {width} bits: state the tokenizer's vocabulary size")
     rows = -(-len(ids) // 64)
     padded = np.zeros(rows * 64, "<u8")
     padded[:len(ids)] = ids

@@ -3,6 +3,7 @@ import os
 import zlib
 
 import numpy as np
+import pytest
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -49,3 +50,9 @@ def test_round_trip_in_document_order(spark, tmp_path):
 def test_empty_table_writes_nothing(spark, tmp_path):
     files = token_files.write_tokens(spark.createDataFrame([], "doc_id bigint, text string"), PATH, str(tmp_path / "f"))
     assert token_files.read_tokens(files, str(tmp_path / "f")).count() == 0
+
+
+def test_ids_beyond_the_vocabulary_are_an_error():
+    token_files.pack_bits(np.array([7], "<u4"), 3)
+    with pytest.raises(ValueError):
+        token_files.pack_bits(np.array([1, 8], "<u4"), 3)
