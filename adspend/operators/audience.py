@@ -139,18 +139,43 @@ def with_first_seen(records: DataFrame, registry: DataFrame | None = None, *,
             .drop("new_show", "new_click", "_first_copy"))
 
 
-def audience_lookup(records: DataFrame, registry: DataFrame, line_id: list[str] = LINE_ID) -> DataFrame:
+# A key with this share of all records is hot; there can be no more than a thousand of them.
+HOT_SHARE = 0.001
+KEY_HASH = f"xxhash64({', '.join(AUDIENCE_KEY)})"
+
+
+def hot_keys(sample: DataFrame) -> list[int]:
+    """Hashes of the keys that hold ``HOT_SHARE`` or more of a sample of records, by a sketch of frequent items."""
+    count, top = sample.agg(F.count("*"), F.expr(f"approx_top_k({KEY_HASH}, 1000, 100000)")).first()
+    return [row.item for row in top or [] if row["count"] >= max(2, HOT_SHARE * count)]
+
+
+def spread_hot_keys(records: DataFrame, hot: list[int], line_id: list[str] = LINE_ID) -> DataFrame:
+    """Add ``_spread``: 0, but for records of hot keys a number that deals them over all tasks."""
+    dealt = f"1 + pmod(xxhash64({', '.join(line_id)}), 1000000)"
+    return records.withColumn("_spread", F.when(F.expr(KEY_HASH).isin(hot), F.expr(dealt)).otherwise(F.lit(0)))
+
+
+def audience_lookup(records: DataFrame, registry: DataFrame, line_id: list[str] = LINE_ID,
+                    hot: list[int] = ()) -> DataFrame:
     """Whether each record's key is already in the registry, per namespace.
 
-    The join of records to per-key flags is the one place a hot key meets
-    many rows; adaptive execution's skew handling splits such a partition.
+    Records meet the registry's keys in a shuffle.  Those of the ``hot`` keys
+    (see :func:`hot_keys`) would all land in one task; their few registry rows
+    are broadcast instead, and the records dealt evenly.  The list changes only
+    the way, not the result.
     """
     member = registry_membership(registry)
-    return (records.select(*line_id, *AUDIENCE_KEY)
-            .join(member, AUDIENCE_KEY, "left")
-            .select(*line_id,
-                    F.coalesce(F.col("seen_show"), F.lit(False)).alias("seen_show"),
-                    F.coalesce(F.col("seen_click"), F.lit(False)).alias("seen_click")))
+    records = records.select(*line_id, *AUDIENCE_KEY)
+    flags = ["seen_show", "seen_click"]
+    if hot:
+        known = member.where(F.expr(KEY_HASH).isin(list(hot))).withColumnsRenamed({f: f"_{f}" for f in flags})
+        records = spread_hot_keys(records, list(hot), line_id).join(F.broadcast(known), AUDIENCE_KEY, "left")
+        joined = records.join(member.withColumn("_spread", F.lit(0)), [*AUDIENCE_KEY, "_spread"], "left")
+    else:
+        joined = records.join(member, AUDIENCE_KEY, "left")
+    found = {f: F.coalesce(f, f"_{f}", F.lit(False)) if hot else F.coalesce(f, F.lit(False)) for f in flags}
+    return joined.select(*line_id, *(c.alias(f) for f, c in found.items()))
 
 
 def candidate_keys(records: DataFrame, gated: bool = False) -> DataFrame:

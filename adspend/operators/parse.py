@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.rules import HELPER_NAMES, PRICE_HELPER, TYPED_HELPERS, reject_reason
 from ..functions.text import split_trimmed_record
-from ..schema import N_FIELDS, RAW_FIELDS
+from ..schema import AUDIENCE_KEY, N_FIELDS, RAW_FIELDS
 
 
 def parse_records(lines: DataFrame, keep: list[str], value_col: str = "value") -> DataFrame:
@@ -46,5 +46,15 @@ def rejected(parsed: DataFrame, keep: list[str]) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*keep, "value", "reason")
 
 
+# Fields that flags, money, reports and first-seen audiences read.
+REPORT_FIELDS = [*AUDIENCE_KEY, "SessionID", "RequestMode", "RequestDate", "IsEffective", "IsBilling", "IsBid", "IsWin"]
+
+
+def for_reports(parsed: DataFrame, keep: list[str]) -> DataFrame:
+    """Only what reports and rejects need of parsed records, to be cached: a quarter of the fields, no accepted lines."""
+    line = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    return parsed.select(*keep, line, *REPORT_FIELDS, *HELPER_NAMES, "reason")
+
+
 def drop_helpers(df: DataFrame) -> DataFrame:
     return df.drop(*HELPER_NAMES)

@@ -9,10 +9,11 @@ from pyspark.sql.window import Window
 from ..functions import rules
 from ..functions.keys import SKETCH_LG_K, SKETCH_VALUE
 from ..operators import audience as aud
+from ..operators.parse import accepted, parse_records
 from ..operators.registry import AudienceRegistry
 from ..schema import AUDIENCE_KEY, CLICK, LINE_ID, REGISTRY_COLUMNS, SHOW
 from ..session import fresh_run_dir
-from ..sources.tables import registry
+from ..sources.tables import log_lines, registry
 from .records import accepted_records, derived_records
 
 
@@ -40,9 +41,14 @@ def new_click_audience_gated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _flags(spark, tables_dir, True).select(*LINE_ID, "NewclickAudience")
 
 
-def audience_unseen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether each record's key is already in the registry, per namespace."""
-    return aud.audience_lookup(accepted_records(spark, tables_dir), registry(spark, tables_dir))
+def audience_unseen(spark: SparkSession, tables_dir: str, sample: float = 0.01) -> DataFrame:
+    """Whether each record's key is already in the registry, per namespace.
+
+    A ``sample`` of the lines shows which keys are hot, to deal their records evenly.
+    """
+    some = parse_records(log_lines(spark, tables_dir).sample(sample, seed=1), LINE_ID)
+    return aud.audience_lookup(accepted_records(spark, tables_dir), registry(spark, tables_dir),
+                               hot=aud.hot_keys(accepted(some)))
 
 
 def registry_compact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,8 +3,11 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from adspend.operators import audience
 from adspend.operators import registry as reg
+from adspend.schema import AUDIENCE_KEY
 from adspend.session import fresh_run_dir
 from adspend.sinks.shared import SharedStore
 
@@ -78,3 +81,19 @@ def test_batch_ids_of_two_writers_never_meet(spark):
     assert taken[:4] == sorted(set(taken[:4])) and taken[0] > 10
     assert taken[4:] == [taken[2], taken[0]]  # work that is repeated keeps its id
     assert {t % 2 for t in (taken[0], taken[3])} != {t % 2 for t in (taken[1], taken[2])}
+
+
+def test_lookups_of_a_hot_key_are_dealt_over_all_tasks(spark):
+    records = spark.range(20_000).selectExpr(
+        "'log' AS file_path", "id AS line_no", "'1' AS AdvertisersID", "'2' AS ADOrderID", "'3' AS ADCreativeID",
+        "if(id % 2 = 0, '', concat('u', id % 5000)) AS Uuid")  # half of all records have no user
+    held = batch(spark, 1, range(0, 5000, 3)).unionByName(batch(spark, 1, [0]).withColumn("Uuid", F.lit("")).where("kind = 'show'"))
+    hot = audience.hot_keys(records)
+    assert len(hot) == 1
+    plain = audience.audience_lookup(records, held)
+    dealt = audience.audience_lookup(records, held, hot=hot)
+    assert dealt.exceptAll(plain).count() == plain.exceptAll(dealt).count() == 0
+    assert dealt.where("seen_show AND NOT seen_click").count() == 10_000
+    tasks = (audience.spread_hot_keys(records, hot).repartition(20, *AUDIENCE_KEY, "_spread")
+             .groupBy(F.spark_partition_id()).count().toPandas()["count"])
+    assert len(tasks) == 20 and tasks.max() < 1.5 * tasks.median()
