@@ -9,7 +9,7 @@ from tests.compare import assert_matches_sql
 
 MODULES = ["adspend.plans.records", "adspend.plans.reports", "adspend.plans.quality", "adspend.plans.jobs", "adspend.plans.sql_reports",
            "adspend.plans.pricing", "adspend.plans.audiences", "adspend.plans.archive",
-           "adspend.plans.legacy"]
+           "adspend.plans.legacy", "adspend.plans.reach"]
 
 
 def find_job(name):
