@@ -11,7 +11,10 @@ Texts with equal sets form one class and go on as one row.  Within a bucket
 every class is first compared with one centre, not with all others, so a bucket
 of any size makes one pair a row; a few more rounds take other centres.  Where a
 bucket still holds several components, all its classes from different ones are
-compared in blocks, so no link within a bucket is missed.
+compared in blocks, so no link within a bucket is missed.  Texts that share a
+template without being near copies can fill a bucket of any size; there only
+classes that share one of their rarest shingles are compared, which every pair
+with the wanted overlap does.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adspend.llm.batches import map_batches, slices, spread, texts_as_bytes
@@ -145,13 +148,12 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         run, "doc_id bigint, runs binary")
 
 
-def _blocks(rows: DataFrame, size: int) -> DataFrame:
-    """Deal buckets that hold several components into units in which all their pairs meet.
+def _mixed(rows: DataFrame, size: int, met: int = 0) -> DataFrame:
+    """The buckets of ``rows`` that hold several components and more than ``met`` classes, each set of classes once.
 
-    ``rows`` has band, key, class_id, n_shingles and component.  Returns unit,
-    class_id and component.  A bucket of up to ``size`` classes is one unit.  A
-    larger one is cut into blocks, and each two blocks are a unit, but for
-    blocks that both lie in the bucket's largest component.
+    ``rows`` has band, key, class_id, n_shingles and component.  A bucket of up
+    to ``size`` classes stays whole.  A larger one is ``cut``: its largest
+    component, ``main``, into n_main blocks and the other classes into n_rest.
     """
     load = F.sum(F.lit(1 / size) + F.col("n_shingles") / (500 * size))
     each = rows.groupBy("band", "key", "component").agg(
@@ -159,13 +161,21 @@ def _blocks(rows: DataFrame, size: int) -> DataFrame:
     whole = (each.groupBy("band", "key").agg(
         F.sum("n").alias("n"), F.count("*").alias("parts"), F.sum("load").alias("load"), F.bit_xor("members").alias("members"),
         F.max(F.struct("load", "component")).alias("main"))
-        .where("parts > 1 and n > 2"))  # the centre has met the other one of two
+        .where(f"parts > 1 and n > {met}"))
     # the same classes often share several bands
     whole = whole.groupBy("members").agg(F.min(F.struct("band", "key", "load", "main")).alias("w")).select("members", "w.*")
-    whole = whole.selectExpr("band", "key", "members", "load > 1 as cut", "main.component as main",
-                             "greatest(1, ceil(main.load)) as n_main", "greatest(1, ceil(load - main.load)) as n_rest")
+    return whole.selectExpr("band", "key", "members", "load", "load > 1 as cut", "main.component as main",
+                            "greatest(1, ceil(main.load)) as n_main", "greatest(1, ceil(load - main.load)) as n_rest")
+
+
+def _blocks(rows: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Deal the classes of ``mixed`` buckets into units in which all their pairs meet: unit, class_id, component.
+
+    Each two blocks of a bucket are a unit, but for blocks that both lie in its
+    largest component.
+    """
     place = "pmod(xxhash64(class_id), {})".format
-    return (rows.join(whole, ["band", "key"])
+    return (rows.join(mixed, ["band", "key"])
             .withColumn("block", F.expr(f"""case when not cut then 0 when component = main then n_rest + {place('n_main')}
                 else {place('n_rest')} end"""))
             .withColumn("other", F.explode(F.expr("""case when not cut then array(0L)
@@ -174,6 +184,41 @@ def _blocks(rows: DataFrame, size: int) -> DataFrame:
             .select(F.expr("xxhash64(members, least(block, other), greatest(block, other))").alias("unit"), "class_id", "component"))
 
 
+def _load(mixed: DataFrame) -> float:
+    """How many blocks of classes are sent to be compared for the ``mixed`` buckets."""
+    return mixed.agg(F.sum(F.expr("case when cut then 2 * n_rest * (n_rest + n_main) else load end"))).first()[0] or 0
+
+
+def rare_runs(classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Buckets by rare shingles for ``classes`` (class_id, n_shingles, component): band, key and those columns.
+
+    All shingles are put in one order, the rarest first.  Two sets that overlap
+    by ``percent`` have their first common shingle so early that enough others
+    can follow it in both, and earlier still in the smaller set.  So each set
+    enters the buckets of its first shingles only, and a bucket needs a set that
+    could be the smaller one.
+    """
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = [np.frombuffer(x.as_buffer(), "i8") for x in batch.column("runs")]
+            if runs:
+                ids = np.repeat(batch.column("doc_id").to_numpy(), [len(r) for r in runs])
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(runs))], ["class_id", "key"])
+
+    every = (sets.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
+             .transform(map_batches, flatten, "class_id bigint, key bigint"))
+    shared = every.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    one = Window.partitionBy("class_id")
+    # shingles that no other set holds come first in the order and make no pair
+    placed = (every.join(shared, "key")
+              .withColumn("follow", F.count("*").over(one) - F.row_number().over(one.orderBy("n", "key")) + 1)
+              .join(classes, "class_id").where(f"100 * follow >= {percent} * n_shingles")
+              .withColumn("early", F.expr(f"{100 + percent} * follow >= {2 * percent} * n_shingles")))
+    least = placed.where("early").groupBy("key").agg(F.min("n_shingles").alias("least"))
+    return (placed.join(least, "key").where("early or n_shingles >= least")
+            .select(F.lit(0).alias("band"), "key", "class_id", "n_shingles", "component"))
+
+
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """How many values each two of the ``sets`` have in common."""
     count = len(sets)
@@ -314,9 +359,19 @@ def link_near_duplicates(docs: DataFrame, folder: str, percent: int = 85, rounds
         tried = pairs if tried is None else tried.unionByName(pairs)
         links = new if links is None else links.unionByName(new)
         found = components(links, f"{folder}/round{k}")
-    units = saved(_blocks(in_components(), block), "units")
-    wanted = units.select(F.col("class_id").alias("doc_id")).distinct()
-    new = saved(_linked(units, saved(_sets(docs, wanted), "sets"), percent), "links")
+    rows = in_components()
+    mixed = saved(_mixed(rows, block, met=2), "mixed")  # the centre has met the other one of two
+    wide = mixed.where("cut and n_rest > 1")
+    units, load = _blocks(rows, mixed), _load(wide)
+    sets = saved(_sets(docs, rows.join(mixed, ["band", "key"]).select(F.col("class_id").alias("doc_id")).distinct()), "sets")
+    if load:
+        scattered = rows.join(wide, ["band", "key"]).select("class_id", "n_shingles", "component").distinct()
+        rare = saved(rare_runs(saved(scattered, "scattered"), sets, percent), "rare")
+        mixed_rare = saved(_mixed(rare, block), "mixed_rare")
+        if _load(mixed_rare) < load:  # either way finds every link
+            units = _blocks(rows, mixed.where("not cut or n_rest = 1")).unionByName(_blocks(rare, mixed_rare))
+    units = saved(units, "units")
+    new = saved(_linked(units, sets, percent), "links")
     if new.limit(1).count():
         if found is not None:
             new = new.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b")))

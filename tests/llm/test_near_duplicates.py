@@ -65,6 +65,44 @@ def test_large_buckets_are_compared_in_blocks(spark, tmp_path):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in linked.collect()} == plain_components(rows)
 
 
+def with_template(rng, count):
+    """Made-up texts of 200 words that share a template: four in five of their shingles are common."""
+    words = [f"w{x}" for x in rng.integers(0, 1 << 40, 200)]
+    at = rng.choice(10, 1)[0] + 2
+    return [" ".join(f"u{rng.integers(0, 1 << 40)}" if at <= k < at + 36 else w for k, w in enumerate(words))
+            for _ in range(count)]
+
+
+def test_texts_that_share_a_template_are_not_all_compared(spark, tmp_path):
+    rng = np.random.default_rng(12)
+    texts = with_template(rng, 300)
+    texts += [edited(rng, texts[k].split(), 1) for k in range(0, 300, 20)]  # near copies of some
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    linked = near_duplicates.link_near_duplicates(df, str(tmp_path), rounds=1, block=20)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in linked.collect()} == plain_components(list(enumerate(texts)))
+    assert spark.read.parquet(f"{tmp_path}/scattered").count() > 200  # they share crowded buckets
+    assert spark.read.parquet(f"{tmp_path}/units").count() < 100
+
+
+def test_rare_shingles_bring_all_near_pairs_together(spark, tmp_path):
+    rng = np.random.default_rng(13)
+    base = rng.integers(0, 1 << 62, 400, "u8")
+    sets = []  # made-up sets of different sizes around a common core
+    for _ in range(150):
+        core = rng.choice(base[:120], rng.integers(90, 120), replace=False)
+        sets.append(np.unique(np.concatenate([core, rng.choice(base[120:], rng.integers(0, 12), replace=False)])))
+    stored = spark.createDataFrame([(k, s.tobytes()) for k, s in enumerate(sets)], "doc_id bigint, runs binary")
+    classes = spark.createDataFrame([(k, len(s), k) for k, s in enumerate(sets)],
+                                    "class_id bigint, n_shingles bigint, component bigint")
+    for percent in (80, 85):
+        held = {}
+        for r in near_duplicates.rare_runs(classes, stored, percent).collect():
+            held.setdefault(r.class_id, set()).add(r.key)
+        near = [(a, b) for a in range(150) for b in range(a)
+                if 100 * len(np.intersect1d(sets[a], sets[b])) >= percent * len(np.union1d(sets[a], sets[b]))]
+        assert near and all(held[a] & held[b] for a, b in near)
+
+
 def test_estimate_follows_the_similarity():
     rng = np.random.default_rng(8)
     for share in (0.2, 0.5, 0.9):
