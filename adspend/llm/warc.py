@@ -1,6 +1,7 @@
 """Deduplicated WARC archives: each payload is stored once, and later records revisit it.
 
-Headers are grouped by payload digest to find the first record of each payload.
+Headers, which hold ids and payload digests only, are shuffled by digest to find
+the first record of each payload; the payloads themselves never are.
 Records joined to an earlier original become ``revisit`` records: they keep the
 HTTP headers, with the payload's length, and name the original; all others are
 ``response`` records.  Every record gets fresh WARC headers and is a gzip
@@ -69,18 +70,16 @@ def read_records(stream) -> Iterator[tuple[dict[str, str], bytes]]:
         stream.read(4)
 
 
-def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """Add ``original``: the smallest page_id with the same payload, where that is another page.
+def resolve_revisits(headers: DataFrame, min_bytes: int = 0) -> DataFrame:
+    """The records that revisit another page: page_id, digest and ``original``, the smallest page_id with the digest.
 
-    Payloads below ``min_bytes`` have none.  Only digests that occur more than
-    once are joined, one row each, so a payload shared by many pages meets one row.
+    ``headers`` has page_id, digest and n_bytes.  Payloads below ``min_bytes``
+    are not shared.  Repeated headers give one row.
     """
-    keyed = pages.withColumn("_digest", F.sha1(F.coalesce(F.col("html"), F.lit("")).cast("binary")))
-    shared = (keyed.where(F.coalesce(F.octet_length("html"), F.lit(0)) >= min_bytes)
-              .groupBy("_digest").agg(F.min("page_id").alias("_first"), F.count("*").alias("_n"))
-              .where("_n > 1 and _first is not null").drop("_n"))
-    other = F.when(~F.col("page_id").eqNullSafe(F.col("_first")), F.col("_first"))
-    return keyed.join(shared, "_digest", "left").withColumn("original", other).drop("_digest", "_first")
+    alike = headers.where(F.col("n_bytes") >= min_bytes)
+    shared = (alike.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n"))
+              .where("n > 1 and original is not null").drop("n"))
+    return alike.join(shared, "digest").where("not page_id <=> original").select("page_id", "digest", "original").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, level: int = 3) -> DataFrame:
@@ -88,8 +87,10 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, level: int
 
     A null html is an empty payload.  A row that repeats the page_id of a
     payload's first record is a response too, and so is a shared payload
-    without any page_id.  Other columns are ignored; an empty table writes
-    nothing.  The files are written when the result is first computed; keep it.
+    without any page_id.  Other columns are ignored; an empty table gives no
+    files.  ``folder`` must be new: its table ``headers`` lists every page with
+    the digest and length of its payload.  The archives are written when the
+    result is first computed; keep it.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -111,7 +112,14 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, level: int
         yield pa.RecordBatch.from_pydict({"file": [name]})
 
     chosen = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), F.col("html").cast("string"))
-    return resolve_revisits(chosen, min_bytes).mapInArrow(write, "file string")
+    digest = F.unhex(F.sha1(F.coalesce(F.col("html"), F.lit("")).cast("binary")))
+    chosen.select("page_id", digest.alias("digest"), F.coalesce(F.octet_length("html"), F.lit(0)).alias("n_bytes")
+                  ).write.parquet(f"{folder}/headers")
+    revisits = resolve_revisits(pages.sparkSession.read.parquet(f"{folder}/headers"), min_bytes)
+    # a page keeps its own payload: the join deals them by page, however many share one
+    found = chosen.withColumn("digest", digest).alias("p").join(
+        revisits.alias("r"), F.expr("p.page_id <=> r.page_id and p.digest = r.digest"), "left")
+    return found.select("p.page_id", "url", "html", "original").mapInArrow(write, "file string")
 
 
 def read_archives(files: DataFrame, folder: str) -> DataFrame:

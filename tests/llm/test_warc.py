@@ -33,3 +33,17 @@ def test_pages_without_id_and_empty_tables(spark, tmp_path):
     got = round_trip(spark, tmp_path / "a", [(None, None, "same", None), (None, None, "same", None)])
     assert [r.record_type for r in got] == ["response", "response"]
     assert round_trip(spark, tmp_path / "b", []) == []
+
+
+def test_repeated_page_ids_keep_every_record(spark, tmp_path):
+    rows = [(5, "u", "same", ""), (5, "u", "same", ""), (5, "u", "other", ""), (7, "u", "same", ""), (7, "u", "same", ""),
+            (None, "u", "same", ""), (7, "u", "other", "")]
+    got = sorted((r.page_id or 0, r.payload_bytes, r.refers_to or 0) for r in round_trip(spark, tmp_path, rows))
+    assert got == [(0, 4, 5), (5, 4, 0), (5, 4, 0), (5, 5, 0), (7, 4, 5), (7, 4, 5), (7, 5, 5)]
+
+
+def test_pages_with_a_shared_digest_name_the_first(spark):
+    headers = spark.createDataFrame([(k, b"hot" if k % 3 else bytes([k]), 10) for k in range(1, 100)],
+                                    "page_id bigint, digest binary, n_bytes int")
+    found = {r.page_id: r.original for r in warc.resolve_revisits(headers).collect()}
+    assert found == {k: 1 for k in range(2, 100) if k % 3}
