@@ -13,7 +13,7 @@ from ..operators.parse import accepted, parse_records
 from ..operators.registry import AudienceRegistry
 from ..schema import AUDIENCE_KEY, CLICK, LINE_ID, REGISTRY_COLUMNS, SHOW
 from ..session import fresh_run_dir
-from ..sources.tables import log_lines, registry
+from ..sources.tables import log_lines, registry, spread
 from .records import accepted_records, derived_records
 
 
@@ -100,22 +100,25 @@ def audience_backfill_by_file(spark: SparkSession, tables_dir: str, store_dir: s
     base = registry(spark, tables_dir)
     reg = AudienceRegistry(spark, store, base)
     start = largest_batch(base)  # not counting the store, so a second run replaces the first
-    records = accepted_records(spark, tables_dir)
-    files = records.select("file_path").distinct()
-    first_file = records.groupBy(*AUDIENCE_KEY).agg(F.min("file_path").alias("file_path"))
+    lines = log_lines(spark, tables_dir)
+    # One row per file: the global ordering window sees file names only.
+    order = lines.select("file_path").distinct().select(
+        "file_path", (F.row_number().over(Window.orderBy("file_path")) + start).cast("bigint").alias("batch_id"))
+    first_file = accepted_records(spark, tables_dir).groupBy(*AUDIENCE_KEY).agg(F.min("file_path").alias("file_path"))
     cands = first_file.select(F.explode(F.array(F.lit(SHOW), F.lit(CLICK))).alias("kind"), *AUDIENCE_KEY, "file_path")
     new = cands.join(base.select("kind", *AUDIENCE_KEY), ["kind", *AUDIENCE_KEY], "left_anti")
-    # One row per file: the global ordering window sees file names only.
-    order = files.select("file_path", (F.row_number().over(Window.orderBy("file_path")) + start)
-                         .cast("bigint").alias("batch_id"))
-    reg.append(new.join(order, "file_path").select(*REGISTRY_COLUMNS))
-    written = reg.written().join(order, "batch_id")
-    counts = written.groupBy("file_path").agg(
+    # A batch's rows meet before they are written; else every task would add a small file to every batch.
+    reg.append(new.join(order, "file_path").select(*REGISTRY_COLUMNS).hint("rebalance", "batch_id"))
+    counts = reg.written().groupBy("batch_id").agg(
         F.count(F.when(F.col("kind") == SHOW, 1)).alias("new_show"),
         F.count(F.when(F.col("kind") == CLICK, 1)).alias("new_click"))
-    return (files.join(counts, "file_path", "left")
-            .select("file_path", F.coalesce("new_show", F.lit(0)).cast("bigint").alias("new_show"),
-                    F.coalesce("new_click", F.lit(0)).cast("bigint").alias("new_click")))
+    files = order.join(counts, "batch_id", "left").select("file_path", "new_show", "new_click")
+    # A file without new keys is listed if it has an accepted record; only the lines of such files are parsed again.
+    old = files.where("new_show + new_click IS NULL").select("file_path")
+    rest = spread(lines).join(F.broadcast(old), "file_path", "left_semi")
+    known = accepted(parse_records(rest, LINE_ID)).select("file_path").distinct()
+    return files.where("new_show + new_click > 0").unionByName(
+        known.select("file_path", F.lit(0).cast("bigint").alias("new_show"), F.lit(0).cast("bigint").alias("new_click")))
 
 
 def approx_distinct_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
