@@ -14,6 +14,7 @@ Under the archive's root lie ``records`` (by ReqDate, ReqHour and batch_id),
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -32,19 +33,32 @@ ARCHIVE_SCHEMA = ("record binary, file_path string, line_no bigint, copies bigin
                   + ", ".join(f"{c} string" for c in [*RAW_FIELDS, *HOUR]) + ", batch_id bigint")
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per record: ``record`` (a digest of its 46 fields), its first line, and the sum of ``copies``.
+def joined_records(records: DataFrame) -> DataFrame:
+    """One row per record: ``record`` (a digest), its first line, the sum of ``copies``, and ``_text``, its 46 fields.
 
     ``records`` are accepted records, or rows of an archive.  Fields hold no
-    commas, so joining them by commas keeps different records apart.
+    commas, so joining them by commas keeps different records apart; the joined
+    text is also what is sorted and sent, as 46 columns take several times the room.
     """
+    records = records.withColumn("_text", F.concat_ws(",", *RAW_FIELDS))
     if "record" not in records.columns:
-        fields = ", ".join(RAW_FIELDS)
-        records = records.selectExpr("*", f"unhex(sha2(concat_ws(',', {fields}), 256)) AS record", "1L AS copies",
+        records = records.selectExpr("*", "unhex(sha2(_text, 256)) AS record", "1L AS copies",
                                      f"{req_date()} AS ReqDate", f"{req_hour()} AS ReqHour")
     return records.groupBy("record", *HOUR).agg(
-        F.min(F.struct(*LINE_ID)).alias("_first"), F.sum("copies").alias("copies"),
-        *[F.first(c).alias(c) for c in RAW_FIELDS]).select("record", "_first.*", "copies", *RAW_FIELDS, *HOUR)
+        F.min(F.struct(*LINE_ID, "_text")).alias("_first"), F.sum("copies").alias("copies")).select(
+        "record", "_first.*", "copies", *HOUR)
+
+
+def with_fields(records: DataFrame, text: str = "_text") -> DataFrame:
+    """The 46 fields that the column ``text`` holds, joined by commas, in its place."""
+    rest = [c for c in records.columns if c != text]
+    fields = records.withColumn("_fields", F.split(text, ","))
+    return fields.select(*rest, *[F.col("_fields")[i].alias(c) for i, c in enumerate(RAW_FIELDS)])
+
+
+def distinct_records(records: DataFrame) -> DataFrame:
+    """One row per record, see :func:`joined_records`, with its 46 fields as columns."""
+    return with_fields(joined_records(records))
 
 
 def archive_files(spark: SparkSession, lines: DataFrame, root: str, max_files: int | None = None) -> int | None:
@@ -67,9 +81,16 @@ def archive_files(spark: SparkSession, lines: DataFrame, root: str, max_files: i
         ledger.record_files(todo, manifest, batch_id)
     files = ledger.read_manifest(spark, manifest).where(F.col("batch_id") == batch_id).select("file_path")
     parsed = parse_records(spread(lines).join(files, "file_path", "left_semi"), LINE_ID)
+    # Both outputs read the parsed lines: rejected ones as they came, records as their joined fields.
+    text = F.when(F.col("reason").isNull(), F.concat_ws(",", *RAW_FIELDS)).otherwise(F.col("value"))
+    parsed = parsed.select(*LINE_ID, text.alias("value"), "reason").persist(StorageLevel.MEMORY_AND_DISK)
     bid = F.lit(batch_id).cast("bigint")
-    write_batch_partitions(rejected(parsed, LINE_ID).withColumn("batch_id", bid), f"{root}/rejects")
-    _write(distinct_records(accepted(parsed)), root, bid)
+    try:
+        write_batch_partitions(rejected(parsed, LINE_ID).withColumn("batch_id", bid), f"{root}/rejects")
+        records = with_fields(parsed.where("reason IS NULL").select(*LINE_ID, "value"), "value")
+        _write(joined_records(records), root, bid)
+    finally:
+        parsed.unpersist()
     counts = lines.join(files, "file_path", "left_semi").groupBy("file_path").agg(F.count("*").alias("lines"))
     refused = read_batches(spark, f"{root}/rejects", "file_path string, batch_id bigint").where(F.col("batch_id") == batch_id)
     counts = (counts.join(refused.groupBy("file_path").agg(F.count("*").alias("rejected")), "file_path", "left").na.fill(0)
@@ -80,7 +101,8 @@ def archive_files(spark: SparkSession, lines: DataFrame, root: str, max_files: i
 
 def _write(records: DataFrame, root: str, batch_id: Column) -> None:
     """Write one batch, its hours in files of even size: a busy hour is shared by several tasks."""
-    (records.withColumn("batch_id", batch_id).hint("rebalance", *HOUR)
+    rows = records.withColumn("batch_id", batch_id).hint("rebalance", *HOUR)
+    ((with_fields(rows) if "_text" in rows.columns else rows)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*HOUR, "batch_id").parquet(f"{root}/records"))
 

@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from adspend.operators.parse import parse_records
 from adspend.plans import archive
 from adspend.session import fresh_run_dir
 from adspend.sinks import ledger
 from adspend.sources.tables import log_lines
 from tests.compare import same_rows
+from tests.test_golden import line
 
 
 def rows(df):
@@ -50,3 +52,25 @@ def test_files_in_any_order_stopped_or_repeated_give_the_same_rows(spark, odd, a
     more = {tuple(r[:2]): r[2] for r in rows(archive.read_archive(spark, root))}
     assert more.keys() == {tuple(r[:2]) for r in at_once}
     assert sum(more.values()) == sum(r[2] for r in at_once) + archive.accepted(archive.parse_records(late, archive.LINE_ID)).count()
+
+
+def test_lines_are_parsed_once_for_records_and_rejects(spark, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            parsed.add(b.num_rows)
+            yield b
+
+    def parse(lines, keep):
+        return parse_records(lines.mapInArrow(counted, lines.schema), keep)
+
+    monkeypatch.setattr(archive, "parse_records", parse)
+    values = [line(SessionID="a"), line(SessionID=" a "), line(SessionID="b", Uuid=""), "short, ,"]
+    lines = spark.createDataFrame([("f.log", i, v) for i, v in enumerate(values)], "file_path string, line_no bigint, value string")
+    root = fresh_run_dir(spark, "archive")
+    archive.archive_files(spark, lines, root)
+    assert parsed.value == len(values)
+    got = archive.read_archive(spark, root).select("line_no", "copies", "SessionID", "Uuid").collect()
+    assert sorted(map(tuple, got)) == [(0, 2, "a", "u1"), (2, 1, "b", "")]
+    assert [r.value for r in spark.read.parquet(f"{root}/rejects").collect()] == ["short, ,"]
