@@ -12,7 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from adspend.operators.enrich import derive
-from adspend.operators.parse import accepted, parse_records
+from adspend.operators.parse import accepted, parse_for_reports, parse_records
 from adspend.schema import LINE_ID, N_FIELDS, RAW_FIELDS
 
 CTL = "".join(chr(c) for c in range(0x21))
@@ -121,3 +121,16 @@ def test_parse_matches_plain_rules(spark, edits):
         else:
             for k, w in want.items():
                 assert derived[i][k] == w, (v, k, derived[i][k], w)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(line_strategy, min_size=40, max_size=80))
+def test_fields_for_reports_equal_those_of_whole_records(spark, edits):
+    values = [None, "", ",,", *map(build, edits)]
+    df = spark.createDataFrame([("f", i, v) for i, v in enumerate(values)], "file_path string, line_no bigint, value string")
+    whole = {r.line_no: r for r in parse_records(df, LINE_ID).collect()}
+    few = parse_for_reports(df, LINE_ID).collect()
+    assert len(few) == len(values)
+    for r in few:
+        want = whole[r.line_no].asDict() | ({} if r.reason else {"value": None})
+        assert r.asDict() == {k: want[k] for k in r.asDict()}, values[r.line_no]
